@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from folio.session import ship_package
+
 # Letters that Unicode does not decompose but that have a customary ASCII
 # spelling in slugs (ligatures, letters with strokes, old English letters).
 SPECIAL_TRANSLITERATIONS = {
@@ -89,6 +91,7 @@ def squeeze_lower(col: Column) -> Column:
 
 def fold_name(col: Column) -> Column:
     """Comparison form of a card name: NFC, squeezed white space, lower case."""
+    ship_package()
     return squeeze_lower(nfc(col))
 
 

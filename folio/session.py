@@ -99,5 +99,33 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    The package folder is zipped once per session into the checkpoint root
+    and registered with ``addPyFile``; jobs that run Python on executors
+    (page parsing, document writing, Unicode normalisation) call this.
+    """
+    import hashlib
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None or spark.conf.get("spark.folio.shipped", "") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    sources = []
+    for folder, _, names in os.walk(package_dir):
+        for name in sorted(names):
+            if name.endswith(".py"):
+                sources.append(os.path.join(folder, name))
+    digest = hashlib.sha1()
+    for path in sorted(sources):
+        with open(path, "rb") as handle:
+            digest.update(path.encode() + handle.read())
+    target_dir = tempfile.mkdtemp(prefix="folio-pyfiles-")
+    archive = os.path.join(target_dir, f"folio-{digest.hexdigest()[:12]}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for path in sorted(sources):
+            zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("spark.folio.shipped", "true")

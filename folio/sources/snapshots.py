@@ -22,8 +22,8 @@ def read_document_files(spark: SparkSession, folder: str, pattern: str = "*.json
     documents (Spark skips them, as it does markers).
     """
     root = folder.rstrip("/")
-    df = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", pattern).text(root))
+    df = (spark.read.option("recursiveFileLookup", "true")
+          .option("pathGlobFilter", pattern).text(root, wholetext=True))
     file_path = F.col("_metadata.file_path")
     # The scan reports URIs (file:/... or scheme://...); cut at the folder's own name.
     anchor = root.split(":", 1)[-1].lstrip("/")
