@@ -93,10 +93,17 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    """Read back a marker file; ``None`` when it does not exist."""
-    if not path_exists(spark, path):
+    """Read back a small marker file through Hadoop; ``None`` when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
         return None
-    return spark.read.text(path, wholetext=True).first()[0]
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
