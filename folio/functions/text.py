@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from folio.session import ship_package
 
@@ -78,7 +79,7 @@ def slug(col: Column) -> Column:
     return F.regexp_replace(out, r"^-+|-+$", "")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC normalisation (Spark SQL has no built-in for it)."""
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
