@@ -98,3 +98,18 @@ def ingest_card_feed(spark: SparkSession, tables_dir: str, database: str = "raw_
     base = location or new_run_dir(spark, "raw_catalogue")
     materialize(bad, database, f"{table}_quarantine", f"{base}/{table}_quarantine")
     return materialize(good, database, table, f"{base}/{table}")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for these jobs.
+LATEST_SET_STATE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn
+  FROM feed_sets WHERE id IS NOT NULL)
+WHERE rn = 1
+"""
+
+CONFORM_SETS_SQL = "SELECT upper(code) AS code, name, id AS source_id FROM feed_sets"
+
+CONFORM_CARDS_SQL = """
+SELECT upper("set") AS set_code, collector_number, name, id AS source_id FROM feed_cards
+"""

@@ -329,3 +329,73 @@ def sample_cards_per_set(spark: SparkSession, tables_dir: str, k: int = 5,
         upper_code(F.col("set")).alias("set_code"), F.col("id").alias("source_id"))
     return sample_per_group(cards, ["set_code"], "source_id", k, seed).select("set_code",
                                                                               "source_id")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for these jobs.
+_LATEST_CARDS_CTE = """
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn
+    FROM feed_cards WHERE id IS NOT NULL)
+  WHERE rn = 1),
+latest_sets AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn
+    FROM feed_sets WHERE id IS NOT NULL)
+  WHERE rn = 1)
+"""
+
+LANGUAGE_COVERAGE_SQL = _LATEST_CARDS_CTE + """
+SELECT upper("set") AS set_code, lang, count(*) AS n_cards,
+       count(DISTINCT collector_number) AS n_numbers
+FROM latest GROUP BY ALL
+"""
+
+LEGALITY_COUNTS_SQL = _LATEST_CARDS_CTE + """
+SELECT set_code, format, status, count(*) AS n FROM (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT upper(\"set\") AS set_code, '{f}' AS format, legalities.{f} AS status FROM latest"
+    for f in FORMATS) + """
+) GROUP BY ALL
+"""
+
+COLOR_IDENTITY_COUNTS_SQL = _LATEST_CARDS_CTE + """
+SELECT concat_ws('', """ + ", ".join(
+    f"CASE WHEN list_contains(color_identity, '{c}') THEN '{c}' END" for c in COLOURS) + """
+       ) AS identity,
+       count(*) AS n_cards, count(DISTINCT oracle_id) AS n_oracle
+FROM latest WHERE lang = 'en' GROUP BY 1
+"""
+
+TOP_ARTISTS_SQL = _LATEST_CARDS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY n_cards DESC, artist) AS INTEGER) AS rank,
+       artist, n_cards
+FROM (SELECT trim(artist) AS artist, count(*) AS n_cards FROM latest
+      WHERE trim(artist) <> '' GROUP BY 1)
+ORDER BY n_cards DESC, artist LIMIT 10
+"""
+
+MULTIVERSE_INDEX_SQL = _LATEST_CARDS_CTE + """
+SELECT DISTINCT multiverse_id, source_id FROM (
+  SELECT unnest(multiverse_ids) AS multiverse_id, id AS source_id FROM latest)
+WHERE multiverse_id IS NOT NULL
+"""
+
+ORPHAN_CARDS_SQL = _LATEST_CARDS_CTE + """
+SELECT id AS source_id, upper("set") AS set_code, collector_number, name FROM latest c
+WHERE NOT EXISTS (SELECT 1 FROM latest_sets s WHERE upper(s.code) = upper(c."set"))
+"""
+
+CHILDLESS_SETS_SQL = _LATEST_CARDS_CTE + """
+SELECT id AS source_id, upper(code) AS code, name, set_type FROM latest_sets s
+WHERE NOT EXISTS (SELECT 1 FROM latest c WHERE upper(c."set") = upper(s.code))
+"""
+
+SET_COUNT_MISMATCH_SQL = _LATEST_CARDS_CTE + """
+SELECT s.id AS source_id, upper(s.code) AS code, s.card_count AS declared,
+       coalesce(a.n, 0) AS actual, coalesce(a.n, 0) - s.card_count AS difference
+FROM latest_sets s
+LEFT JOIN (SELECT upper("set") AS code, count(*) AS n FROM latest WHERE lang = 'en'
+           GROUP BY 1) a ON a.code = upper(s.code)
+WHERE s.card_count IS NULL OR s.card_count <> coalesce(a.n, 0)
+"""

@@ -263,3 +263,24 @@ def materialize_set_cards(spark: SparkSession, tables_dir: str, set_code: str =
         args={"code": set_code}, cards=cards)
     location = f"{new_run_dir(spark, 'tables')}/{table}"
     return materialize(query, database, table, location)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for these jobs.
+PAD_CODES_SQL = """
+SELECT collector_number, replace(
+  CASE WHEN NOT regexp_matches(collector_number, '[0-9]') THEN collector_number || '00000'
+       ELSE regexp_extract(collector_number, '^([^0-9]*)', 1)
+            || lpad(regexp_extract(collector_number, '^[^0-9]*([0-9]*)', 1),
+                    CAST(greatest(5, length(regexp_extract(collector_number, '^[^0-9]*([0-9]*)',
+                                                           1))) AS INTEGER),
+                    '0')
+            || regexp_extract(collector_number, '(?s)^[^0-9]*[0-9]*(.*)$', 1) END,
+  '*', '★') AS padded
+FROM (SELECT DISTINCT collector_number FROM feed_cards WHERE collector_number IS NOT NULL)
+"""
+
+FINGERPRINT_SNAPSHOT_SQL = """
+SELECT md5(string_agg(md5(body) || '  ' || path || chr(10), '' ORDER BY path)) AS digest,
+       count(*) AS n_files, CAST(sum(strlen(body)) AS BIGINT) AS total_bytes, true AS changed
+FROM snapshot_files
+"""
