@@ -66,25 +66,42 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (~matched).alias("minted"))
 
 
-def staged_sets_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prev = previous_sets(spark, tables_dir).select("id", "source_id")
+def staged_sets_frame(spark: SparkSession, tables_dir: str, prev: DataFrame | None = None
+                      ) -> DataFrame:
+    prev = prev if prev is not None else previous_sets(spark, tables_dir).select("id", "source_id")
     assert_unique_previous(prev)
     upstream = conform_sets(latest_sets(spark, tables_dir, ["code", "name"]))
     return reconcile(prev, upstream, SET_COLUMNS)
 
 
-def staged_cards_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prev = previous_cards(spark, tables_dir).select("id", "source_id")
+def staged_cards_frame(spark: SparkSession, tables_dir: str, prev: DataFrame | None = None
+                       ) -> DataFrame:
+    prev = prev if prev is not None else previous_cards(spark, tables_dir).select("id",
+                                                                                 "source_id")
     assert_unique_previous(prev)
     upstream = conform_cards(latest_cards(spark, tables_dir, ["set", "collector_number", "name"]))
     return reconcile(prev, upstream, CARD_COLUMNS)
 
 
+def _stage(spark: SparkSession, tables_dir: str, run_dir: str, entity: str) -> DataFrame:
+    """Write the narrow previous side once, then the staged table, for one entity.
+
+    The snapshot documents are parsed once per run; the duplicate-key check
+    and the reconciliation both read the written ``(id, source_id)`` table.
+    """
+    if entity == "sets":
+        prev = previous_sets(spark, tables_dir).select("id", "source_id")
+        build = staged_sets_frame
+    else:
+        prev = previous_cards(spark, tables_dir).select("id", "source_id")
+        build = staged_cards_frame
+    prev = write_version(prev, f"{run_dir}/previous_{entity}")
+    return write_version(build(spark, tables_dir, prev), f"{run_dir}/staged_{entity}")
+
+
 def write_staged(spark: SparkSession, tables_dir: str, run_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write (or reuse) this run's staged sets and cards; returns scans of both."""
-    sets = write_version(staged_sets_frame(spark, tables_dir), f"{run_dir}/staged_sets")
-    cards = write_version(staged_cards_frame(spark, tables_dir), f"{run_dir}/staged_cards")
-    return sets, cards
+    return _stage(spark, tables_dir, run_dir, "sets"), _stage(spark, tables_dir, run_dir, "cards")
 
 
 def stage_sets(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -92,14 +109,12 @@ def stage_sets(spark: SparkSession, tables_dir: str, run_dir: str | None = None)
 
     Refuses a previous snapshot that holds one source id twice.
     """
-    run_dir = run_dir or new_run_dir(spark, "stage")
-    return write_version(staged_sets_frame(spark, tables_dir), f"{run_dir}/staged_sets")
+    return _stage(spark, tables_dir, run_dir or new_run_dir(spark, "stage"), "sets")
 
 
 def stage_cards(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The staged cards table of a refresh, written as a new version."""
-    run_dir = run_dir or new_run_dir(spark, "stage")
-    return write_version(staged_cards_frame(spark, tables_dir), f"{run_dir}/staged_cards")
+    return _stage(spark, tables_dir, run_dir or new_run_dir(spark, "stage"), "cards")
 
 
 def reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,12 +53,14 @@ DOCUMENT_CARD_FIELDS = ["id", "set_code", "collector_number", "name", "source_id
 # Top-level fields of a published set document, before its ``cards`` array.
 DOCUMENT_SET_FIELDS = ["id", "code", "name", "source_id"]
 
-# Every snapshot field is read as text; ``cards`` stays raw JSON text so a
-# document whose ``cards`` is not an array still yields its parent fields.
-SNAPSHOT_DOCUMENT_DDL = "id string, code string, name string, source_id string, cards string"
+# Every snapshot field is read as text.  JSON parsing keeps partial results
+# (Spark's default), so a document whose ``cards`` is not an array of
+# objects still yields its parent fields, with NULL ``cards``.
+SNAPSHOT_PARENT_DDL = "id string, code string, name string, source_id string"
 SNAPSHOT_CARD_ARRAY_DDL = (
     "array<struct<id:string,set_code:string,collector_number:string,name:string,"
     "source_id:string>>")
+SNAPSHOT_DOCUMENT_DDL = f"{SNAPSHOT_PARENT_DDL}, cards {SNAPSHOT_CARD_ARRAY_DDL}"
 
 TABLE_SCHEMAS = {
     "feed_cards": FEED_CARDS_DDL,

@@ -12,9 +12,8 @@ def is_json_object(text: Column) -> Column:
     ``json_object_keys`` is NULL for invalid JSON and for any value that is
     not an object; the brace test rejects text trailing the object.
     """
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return (F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
-            & F.json_object_keys(text).isNotNull())
+    braces = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    return F.coalesce(braces & F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
 def json_field_text(doc: Column, field: str) -> Column:

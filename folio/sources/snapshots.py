@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.schemas import SNAPSHOT_CARD_ARRAY_DDL, SNAPSHOT_DOCUMENT_DDL
+from folio.schemas import SNAPSHOT_DOCUMENT_DDL, SNAPSHOT_PARENT_DDL
 from folio.sources.json_text import is_json_object
 
 
@@ -46,26 +46,22 @@ def unreadable(files: DataFrame) -> DataFrame:
             .select("path", F.octet_length("body").cast("bigint").alias("body_bytes")))
 
 
-def parsed_documents(files: DataFrame) -> DataFrame:
-    """Readable files with top-level fields as text and ``cards`` still raw."""
-    doc = F.from_json(F.col("body"), SNAPSHOT_DOCUMENT_DDL)
-    return readable(files).select("path", doc.alias("doc")).select("path", "doc.*")
-
-
-def card_array(cards_text) -> "F.Column":
-    """The ``cards`` member parsed as an array of card structs; NULL if not an array."""
-    trimmed = F.regexp_replace(cards_text, r"^\s+", "")
-    return F.when(trimmed.startswith("["), F.from_json(cards_text, SNAPSHOT_CARD_ARRAY_DDL))
+def parsed_documents(files: DataFrame, with_cards: bool = True) -> DataFrame:
+    """Readable files parsed once: parent fields, and ``cards`` if asked for."""
+    ddl = SNAPSHOT_DOCUMENT_DDL if with_cards else SNAPSHOT_PARENT_DDL
+    return (readable(files).select("path", F.from_json(F.col("body"), ddl).alias("doc"))
+            .select("path", "doc.*"))
 
 
 def snapshot_parents(files: DataFrame) -> DataFrame:
     """One row per readable document: its set fields without the card array."""
-    return parsed_documents(files).select("path", "id", "code", "name", "source_id")
+    return parsed_documents(files, with_cards=False).select("path", "id", "code", "name",
+                                                            "source_id")
 
 
 def snapshot_children(files: DataFrame) -> DataFrame:
     """One row per element of ``cards`` of each readable document, with its position."""
-    docs = parsed_documents(files).select("path", card_array(F.col("cards")).alias("cards"))
+    docs = parsed_documents(files).select("path", "cards")
     return (docs.select("path", F.posexplode("cards").alias("pos", "card"))
             .select("path", F.col("pos").cast("int").alias("pos"), "card.id", "card.set_code",
                     "card.collector_number", "card.name", "card.source_id"))
@@ -73,7 +69,6 @@ def snapshot_children(files: DataFrame) -> DataFrame:
 
 def snapshot_summary(files: DataFrame) -> DataFrame:
     """Parent fields plus ``n_cards``, the length of the card array (0 if absent)."""
-    docs = parsed_documents(files)
-    n = F.coalesce(F.size(card_array(F.col("cards"))), F.lit(0))
-    n = F.when(n < 0, 0).otherwise(n)
-    return docs.select("path", "id", "code", "name", "source_id", n.cast("int").alias("n_cards"))
+    n = F.when(F.col("cards").isNull(), 0).otherwise(F.size("cards"))
+    return parsed_documents(files).select("path", "id", "code", "name", "source_id",
+                                          n.cast("int").alias("n_cards"))
