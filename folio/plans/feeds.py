@@ -113,3 +113,9 @@ CONFORM_SETS_SQL = "SELECT upper(code) AS code, name, id AS source_id FROM feed_
 CONFORM_CARDS_SQL = """
 SELECT upper("set") AS set_code, collector_number, name, id AS source_id FROM feed_cards
 """
+
+DUPLICATE_FEED_KEYS_SQL = """
+SELECT id, count(*) AS n_rows, count(DISTINCT to_json(c)) AS n_versions,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM feed_cards c WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""

@@ -27,15 +27,12 @@ def printings_per_oracle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per card identity: its most frequent name, printings, sets and languages."""
     cards = latest_cards(spark, tables_dir, ["oracle_id", "name", "set", "lang"]) \
         .where(F.col("oracle_id").isNotNull())
-    names = (cards.groupBy("oracle_id", "name").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("oracle_id")
-             .agg(F.min_by("name", F.struct((-F.col("n")).alias("n"), F.col("name"))).alias("name")))
-    stats = cards.groupBy("oracle_id").agg(
+    # One pass: the deterministic mode breaks frequency ties by the lowest name.
+    return cards.groupBy("oracle_id").agg(
+        F.mode("name", deterministic=True).alias("name"),
         F.count(F.lit(1)).alias("n_printings"),
         F.countDistinct(upper_code(F.col("set"))).alias("n_sets"),
         F.countDistinct("lang").alias("n_langs"))
-    return names.join(stats, "oracle_id").select("oracle_id", "name", "n_printings", "n_sets",
-                                                 "n_langs")
 
 
 def first_printing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -399,3 +396,55 @@ LEFT JOIN (SELECT upper("set") AS code, count(*) AS n FROM latest WHERE lang = '
            GROUP BY 1) a ON a.code = upper(s.code)
 WHERE s.card_count IS NULL OR s.card_count <> coalesce(a.n, 0)
 """
+
+PRINTINGS_PER_ORACLE_SQL = _LATEST_CARDS_CTE + """,
+names AS (SELECT oracle_id, name, count(*) AS n FROM latest
+          WHERE oracle_id IS NOT NULL GROUP BY ALL),
+best AS (SELECT oracle_id, name FROM (
+           SELECT *, row_number() OVER (PARTITION BY oracle_id ORDER BY n DESC, name) AS r
+           FROM names) WHERE r = 1)
+SELECT l.oracle_id, b.name, count(*) AS n_printings, count(DISTINCT upper(l."set")) AS n_sets,
+       count(DISTINCT l.lang) AS n_langs
+FROM latest l JOIN best b USING (oracle_id) GROUP BY l.oracle_id, b.name
+"""
+
+TOKEN_LINKS_SQL = _LATEST_CARDS_CTE + """,
+links AS (SELECT DISTINCT id AS source_id, p.id AS related_id, p.component AS component
+          FROM (SELECT id, unnest(all_parts) AS p FROM latest)
+          WHERE p.id IS NOT NULL AND p.id <> id)
+SELECT source_id, related_id, component,
+       NOT EXISTS (SELECT 1 FROM latest c WHERE c.id = links.related_id) AS dangling
+FROM links
+"""
+
+MULTIVERSE_ID_CONFLICTS_SQL = _LATEST_CARDS_CTE + """
+SELECT multiverse_id, count(*) AS n_cards, list_sort(list(source_id)) AS source_ids
+FROM (SELECT DISTINCT unnest(multiverse_ids) AS multiverse_id, id AS source_id FROM latest)
+WHERE multiverse_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+FACE_ROWS_SQL = _LATEST_CARDS_CTE + """
+SELECT id AS source_id, CAST(i - 1 AS INTEGER) AS face_no, f.name, f.mana_cost, f.type_line,
+       f.oracle_text, f.colors, f.image_uris.small AS image_small,
+       f.image_uris.large AS image_large
+FROM (SELECT id, unnest(card_faces) AS f, generate_subscripts(card_faces, 1) AS i FROM latest)
+"""
+
+IMAGE_DOWNLOAD_LIST_SQL = _LATEST_CARDS_CTE + """,
+refs AS (
+""" + "\n  UNION ALL\n".join(
+    [f"  SELECT id, image_uris.{k} AS uri, '{k}' AS kind FROM latest" for k in CARD_IMAGE_KINDS]
+    + [f"  SELECT id, f.image_uris.{k} AS uri, '{k}' AS kind "
+       f"FROM (SELECT id, unnest(card_faces) AS f FROM latest)" for k in FACE_IMAGE_KINDS]) + """)
+SELECT uri, kind, count(DISTINCT id) AS n_cards FROM refs WHERE uri IS NOT NULL GROUP BY ALL
+"""
+
+COLLECTOR_NUMBER_ANOMALIES_SQL = _LATEST_CARDS_CTE + """,
+c AS (SELECT id AS source_id, upper("set") AS set_code, lang, collector_number FROM latest)
+SELECT source_id, set_code, lang, collector_number, 'no_digit' AS reason FROM c
+WHERE NOT regexp_matches(collector_number, '[0-9]')
+UNION ALL
+SELECT source_id, set_code, lang, collector_number, 'repeated' AS reason FROM c
+WHERE (set_code, lang, collector_number) IN (
+  SELECT (set_code, lang, collector_number) FROM c GROUP BY ALL HAVING count(*) > 1)
+"""

@@ -284,3 +284,15 @@ SELECT md5(string_agg(md5(body) || '  ' || path || chr(10), '' ORDER BY path)) A
        count(*) AS n_files, CAST(sum(strlen(body)) AS BIGINT) AS total_bytes, true AS changed
 FROM snapshot_files
 """
+
+ATTACH_CHILDREN_SQL = """
+WITH latest_sets AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn
+                 FROM feed_sets WHERE id IS NOT NULL) WHERE rn = 1),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn
+                 FROM feed_cards WHERE id IS NOT NULL) WHERE rn = 1),
+groups AS (SELECT upper("set") AS set_code, count(*) AS n_cards FROM latest GROUP BY 1)
+SELECT s.id AS source_id, upper(s.code) AS code, s.name, g.n_cards
+FROM latest_sets s JOIN groups g ON upper(s.code) = g.set_code
+"""

@@ -137,14 +137,14 @@ def reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _changes(pairs: DataFrame, fields: list[tuple[str, str, str]]) -> DataFrame:
-    """Rows ``(source_id, previous_id, field, old_value, new_value)`` for differing fields."""
-    out = None
-    for field, old, new in fields:
-        part = (pairs.where(~F.col(old).eqNullSafe(F.col(new)))
-                .select("source_id", "previous_id", F.lit(field).alias("field"),
-                        F.col(old).alias("old_value"), F.col(new).alias("new_value")))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Rows ``(source_id, previous_id, field, old_value, new_value)`` for differing fields.
+
+    The compared fields are exploded from one pass over the pairs.
+    """
+    compared = F.array(*[F.struct(F.lit(field).alias("field"), F.col(old).alias("old_value"),
+                                  F.col(new).alias("new_value")) for field, old, new in fields])
+    return (pairs.select("source_id", "previous_id", F.inline(compared))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
 
 
 def card_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
