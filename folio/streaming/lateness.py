@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from folio.functions.dates import utc_hour_start
 from folio.streaming.common import (file_stream, read_batches, read_value, run_available,
                                     write_batch, write_value)
 
@@ -89,7 +90,7 @@ def stream_arrival_counts(spark: SparkSession, source_folder: str, schema: str,
         batch = batch.select("id", "fetched_at", "_file", "_row")
         carried = _carry(spark, target, batch_id) or None
         rows = with_max_before(batch, carried).withColumn(
-            "window_start", F.date_trunc("hour", "fetched_at"))
+            "window_start", utc_hour_start(F.col("fetched_at")))
         late = late_flag(F.col("max_before"), F.col("fetched_at"), allowed_seconds)
         counts = rows.groupBy("window_start").agg(
             F.count(F.lit(1)).alias("rows"), F.count(F.when(late, 1)).alias("late_rows"))
