@@ -79,3 +79,38 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, bands: int = 2
               .select(F.col("da").alias("a"), F.col("db").alias("b"),
                       F.lit(1.0).alias("jaccard")))
     return across.unionByName(within)
+
+
+def char_ngrams(text, n: int = 3):
+    """Distinct character n-grams of a text padded with one space on each side."""
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    count = F.greatest(F.length(padded) - n + 1, F.lit(1))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), count),
+                                        lambda i: F.substring(padded, i, n)))
+
+
+def _bands(docs: DataFrame, bands: int, rows: int) -> DataFrame:
+    sig = docs.select("doc", minhash_signature(F.col("terms"), bands * rows).alias("sig"))
+    return sig.select(
+        "doc",
+        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                                 lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows))))
+        .alias("band", "bucket"))
+
+
+def similar_across(left: DataFrame, right: DataFrame, threshold: float = 0.5,
+                   bands: int = 25, rows: int = 3) -> DataFrame:
+    """Pairs ``(left_doc, right_doc, jaccard)`` across two collections with
+    exact Jaccard >= ``threshold``, found through shared MinHash bands.
+
+    Both inputs hold ``(doc, terms)``; recall at the threshold is
+    ``recall_at(threshold, bands, rows)`` (0.96 at 0.5 with the defaults).
+    """
+    lb = _bands(left, bands, rows).withColumnRenamed("doc", "left_doc")
+    rb = _bands(right, bands, rows).withColumnRenamed("doc", "right_doc")
+    candidates = lb.join(rb, ["band", "bucket"]).select("left_doc", "right_doc").distinct()
+    lt = left.select(F.col("doc").alias("left_doc"), F.col("terms").alias("lt"))
+    rt = right.select(F.col("doc").alias("right_doc"), F.col("terms").alias("rt"))
+    return (candidates.join(lt, "left_doc").join(rt, "right_doc")
+            .select("left_doc", "right_doc", jaccard(F.col("lt"), F.col("rt")).alias("jaccard"))
+            .where(F.col("jaccard") >= threshold))

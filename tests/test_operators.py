@@ -170,3 +170,34 @@ def test_near_duplicates_against_brute_force(spark):
     assert len(got) >= 0.9 * len(expected)
     for k, v in got.items():
         assert v == pytest.approx(expected[k])
+
+
+def test_similar_across_against_brute_force(spark):
+    from folio.operators.similarity import char_ngrams, similar_across
+    rnd = random.Random(5)
+    words = ["ember", "drake", "sigil", "tithe", "vault", "surge", "omen", "pact", "wyrm"]
+    feed = [f"{rnd.choice(words)} {rnd.choice(words)} {rnd.choice(words)}" for _ in range(40)]
+    # Made-up scraped names: copies of feed names with one or two typing errors.
+    scraped = []
+    for i in range(40):
+        name = list(rnd.choice(feed))
+        for _ in range(rnd.choice([0, 1, 2])):
+            name[rnd.randrange(len(name))] = rnd.choice("abcdefghij")
+        scraped.append("".join(name))
+    left = spark.createDataFrame([(f"s{i}", t) for i, t in enumerate(scraped)], "doc string, t string")
+    right = spark.createDataFrame([(f"f{i}", t) for i, t in enumerate(feed)], "doc string, t string")
+    lt = left.select("doc", char_ngrams(F.col("t")).alias("terms"))
+    rt = right.select("doc", char_ngrams(F.col("t")).alias("terms"))
+    got = {(r.left_doc, r.right_doc) for r in similar_across(lt, rt, 0.5).collect()}
+
+    def grams(t):
+        p = f" {t} "
+        return {p[i:i + 3] for i in range(len(p) - 2)}
+    expected = set()
+    for i, a in enumerate(scraped):
+        for j, b in enumerate(feed):
+            ga, gb = grams(a), grams(b)
+            if len(ga & gb) / len(ga | gb) >= 0.5:
+                expected.add((f"s{i}", f"f{j}"))
+    assert got <= expected
+    assert len(got) >= 0.9 * len(expected)
