@@ -100,7 +100,7 @@ def ingest_card_feed(spark: SparkSession, tables_dir: str, database: str = "raw_
     return materialize(good, database, table, f"{base}/{table}")
 
 
-# Reference SQL (DuckDB, tables as views under their names) for these jobs.
+# Expected results of these jobs as SQL (DuckDB, tables as views under their names).
 LATEST_SET_STATE_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn

@@ -328,7 +328,7 @@ def sample_cards_per_set(spark: SparkSession, tables_dir: str, k: int = 5,
                                                                               "source_id")
 
 
-# Reference SQL (DuckDB, tables as views under their names) for these jobs.
+# Expected results of these jobs as SQL (DuckDB, tables as views under their names).
 _LATEST_CARDS_CTE = """
 WITH latest AS (
   SELECT * EXCLUDE (rn) FROM (

@@ -265,7 +265,7 @@ def materialize_set_cards(spark: SparkSession, tables_dir: str, set_code: str =
     return materialize(query, database, table, location)
 
 
-# Reference SQL (DuckDB, tables as views under their names) for these jobs.
+# Expected results of these jobs as SQL (DuckDB, tables as views under their names).
 PAD_CODES_SQL = """
 SELECT collector_number, replace(
   CASE WHEN NOT regexp_matches(collector_number, '[0-9]') THEN collector_number || '00000'

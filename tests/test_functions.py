@@ -76,7 +76,7 @@ def test_slugs(spark):
         assert r.got == r.want
 
 
-def reference_escape(text):
+def expected_escape(text):
     """JSON string as the documents need it: json.dumps with ASCII escapes, but
     every control other than newline and tab as \\u00XX."""
     out = json.dumps(text, ensure_ascii=True)
@@ -95,7 +95,7 @@ def test_json_string_escapes(spark):
         if r.s is None:
             assert r.j == "null"
         else:
-            assert r.j == reference_escape(r.s)
+            assert r.j == expected_escape(r.s)
             assert json.loads(r.j) == r.s
 
 
