@@ -109,30 +109,39 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable by Python workers on every executor.
 
-    The package folder is zipped once per session into the checkpoint root
-    and registered with ``addPyFile``; jobs that run Python on executors
-    (page parsing, document writing, Unicode normalisation) call this.
+    The package's sources are zipped in memory once per session, written
+    below the checkpoint root (shared storage on a cluster) and registered
+    with ``addPyFile``.  Jobs that run Python on executors (page parsing,
+    document writing, Unicode normalisation) call this.
     """
     import hashlib
+    import io
     import zipfile
 
+    from pyarrow import fs as pafs
+
     spark = spark or SparkSession.getActiveSession()
     if spark is None or spark.conf.get("spark.folio.shipped", "") == "true":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    sources = []
-    for folder, _, names in os.walk(package_dir):
-        for name in sorted(names):
-            if name.endswith(".py"):
-                sources.append(os.path.join(folder, name))
+    sources = sorted(os.path.join(folder, name)
+                     for folder, _, names in os.walk(package_dir)
+                     for name in names if name.endswith(".py"))
+    buffer = io.BytesIO()
     digest = hashlib.sha1()
-    for path in sorted(sources):
-        with open(path, "rb") as handle:
-            digest.update(path.encode() + handle.read())
-    target_dir = tempfile.mkdtemp(prefix="folio-pyfiles-")
-    archive = os.path.join(target_dir, f"folio-{digest.hexdigest()[:12]}.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for path in sorted(sources):
-            zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    with zipfile.ZipFile(buffer, "w") as zf:
+        for path in sources:
+            with open(path, "rb") as handle:
+                data = handle.read()
+            digest.update(path.encode() + data)
+            zf.writestr(os.path.relpath(path, os.path.dirname(package_dir)), data)
+    target = f"{checkpoint_root(spark)}/pyfiles/folio-{digest.hexdigest()[:12]}.zip"
+    if "://" in target:
+        filesystem, inner = pafs.FileSystem.from_uri(target)
+    else:
+        filesystem, inner = pafs.LocalFileSystem(), local_path(target)
+    filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(inner) as out:
+        out.write(buffer.getvalue())
+    spark.sparkContext.addPyFile(target)
     spark.conf.set("spark.folio.shipped", "true")
