@@ -296,3 +296,24 @@ groups AS (SELECT upper("set") AS set_code, count(*) AS n_cards FROM latest GROU
 SELECT s.id AS source_id, upper(s.code) AS code, s.name, g.n_cards
 FROM latest_sets s JOIN groups g ON upper(s.code) = g.set_code
 """
+
+_READABLE_SNAPSHOT_CTE = """
+WITH docs AS (
+  SELECT path, body FROM snapshot_files
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
+"""
+
+READ_SNAPSHOT_PARENTS_SQL = _READABLE_SNAPSHOT_CTE + """
+SELECT path, body ->> 'id' AS id, body ->> 'code' AS code, body ->> 'name' AS name,
+       body ->> 'source_id' AS source_id
+FROM docs
+"""
+
+READ_SNAPSHOT_CHILDREN_SQL = _READABLE_SNAPSHOT_CTE + """
+SELECT path, CAST(i - 1 AS INTEGER) AS pos, c ->> 'id' AS id, c ->> 'set_code' AS set_code,
+       c ->> 'collector_number' AS collector_number, c ->> 'name' AS name,
+       c ->> 'source_id' AS source_id
+FROM (SELECT path, unnest(json_extract(body, '$.cards[*]')) AS c,
+             generate_subscripts(json_extract(body, '$.cards[*]'), 1) AS i
+      FROM docs WHERE json_type(body, '$.cards') = 'ARRAY')
+"""

@@ -179,3 +179,18 @@ def lost_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("source_id")).distinct()
     return prev.join(feed_ids, "source_id", "left_anti").select(
         "path", "id", "source_id", "set_code", "collector_number", "name")
+
+
+# Expected results of these jobs as SQL (DuckDB, tables as views under their names).
+LOST_IDS_SQL = """
+WITH docs AS (
+  SELECT path, body FROM snapshot_files
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END),
+prev AS (
+  SELECT path, c ->> 'id' AS id, c ->> 'source_id' AS source_id, c ->> 'set_code' AS set_code,
+         c ->> 'collector_number' AS collector_number, c ->> 'name' AS name
+  FROM (SELECT path, unnest(json_extract(body, '$.cards[*]')) AS c FROM docs
+        WHERE json_type(body, '$.cards') = 'ARRAY'))
+SELECT * FROM prev
+WHERE source_id IS NULL OR source_id NOT IN (SELECT id FROM feed_cards WHERE id IS NOT NULL)
+"""
