@@ -23,48 +23,53 @@ def _canonical(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every neighbour larger than a node to the node's smallest neighbour."""
-    both = edges.select(F.col("big").alias("u"), F.col("small").alias("v")).unionByName(
-        edges.select(F.col("small").alias("u"), F.col("big").alias("v")))
-    mins = (both.groupBy("u").agg(F.min("v").alias("mv"))
-            .select("u", F.least("u", "mv").alias("m")))
-    out = (both.join(mins, "u").where(F.col("v") > F.col("u"))
-           .select(F.col("v").alias("src"), F.col("m").alias("dst")))
-    return _canonical(out)
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    mins = edges.groupBy("big").agg(F.min("small").alias("m"))
-    spokes = (edges.join(mins, "big")
-              .select(F.col("small").alias("src"), F.col("m").alias("dst")))
-    hub = mins.select(F.col("big").alias("src"), F.col("m").alias("dst"))
-    return _canonical(spokes.unionByName(hub))
+def _lookup(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the vertex in ``column`` by its root; vertices without one stay."""
+    table = roots.select(F.col("vertex").alias(column), F.col("root").alias("__root"))
+    return (rows.join(table, column, "left")
+            .withColumn(column, F.coalesce("__root", column)).drop("__root"))
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label each vertex of an undirected graph with its component's smallest vertex.
 
-    ``edges(src, dst)`` may repeat and point either way.  Alternating
-    large-star and small-star rounds (Kiveris et al., 2014) converge in a
-    logarithmic number of rounds; each round is a few combinable
-    aggregations and joins, with no per-component collection.  Returns
-    ``(vertex, component)`` for every vertex that has an edge.
+    ``edges(src, dst)`` may repeat and point either way; an edge with a NULL
+    end links nothing.  Each round gives the vertices a new random order,
+    points every vertex at its first neighbour if that comes before it,
+    follows these short chains and contracts the edges to what is left, so a
+    logarithmic number of rounds is enough whatever the graph's shape.
+    First neighbours are combined before the shuffle, and the joins have a
+    busy vertex on one side only, which Spark splits when it is skewed, so a
+    vertex with very many neighbours never fills one task.  Returns
+    ``(vertex, component)`` for every vertex of an edge, loops included.
     """
     checkpoint_root(edges.sparkSession)
-    current = _canonical(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    roots = current.select(F.col("small").alias("vertex"), F.col("small").alias("component"))
-    members = current.select(F.col("big").alias("vertex"), F.col("small").alias("component"))
-    return members.unionByName(roots).distinct()
+    edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    labels = (edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+              .select("vertex", F.col("vertex").alias("component")))
+    links = _canonical(edges).checkpoint(eager=True)
+    merged = False
+    for turn in range(max_rounds):
+        if links.isEmpty():
+            if not merged:
+                return labels
+            least = labels.groupBy("component").agg(F.min("vertex").alias("__least"))
+            return (labels.join(least, "component")
+                    .select("vertex", F.col("__least").alias("component")))
+        merged = True
+        place = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("place"), F.col(c).alias("id"))
+        both = links.select("big", "small").unionByName(
+            links.select(F.col("small").alias("big"), F.col("big").alias("small")))
+        roots = (both.groupBy(F.col("big").alias("vertex")).agg(F.min(place("small")).alias("first"))
+                 .select("vertex", F.least(place("vertex"), "first")["id"].alias("root"))
+                 .checkpoint(eager=True))
+        for _ in range(2):
+            roots = _lookup(roots, "root", roots).checkpoint(eager=True)
+        labels = _lookup(labels, "component", roots).select("vertex", "component").checkpoint(eager=True)
+        links = _canonical(_lookup(_lookup(links, "big", roots), "small", roots)
+                           .select(F.col("big").alias("src"), F.col("small").alias("dst"))
+                           ).checkpoint(eager=True)
+    raise RuntimeError("connected components did not converge")
 
 
 def resolve_roots(parents: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -80,18 +81,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small marker file (such as ``_SUCCESS``) through Hadoop."""
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file through Hadoop, to whichever store ``path`` names."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = fs.create(hpath, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
 
 
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small marker file (such as ``_SUCCESS``)."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """Read back a small marker file through Hadoop; ``None`` when it does not exist."""
     jvm = spark.sparkContext._jvm
@@ -106,6 +112,25 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def settle(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint root and return a scan of it.
+
+    Like ``checkpoint()`` this cuts the lineage and survives lost executors,
+    but the table is columnar, so later steps read only the columns they use.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it has few enough of them.
+
+    A larger table is returned as it is, so that a join with it shuffles.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable by Python workers on every executor.
 
@@ -118,8 +143,6 @@ def ship_package(spark: SparkSession | None = None) -> None:
     import io
     import zipfile
 
-    from pyarrow import fs as pafs
-
     spark = spark or SparkSession.getActiveSession()
     if spark is None or spark.conf.get("spark.folio.shipped", "") == "true":
         return
@@ -136,12 +159,6 @@ def ship_package(spark: SparkSession | None = None) -> None:
             digest.update(path.encode() + data)
             zf.writestr(os.path.relpath(path, os.path.dirname(package_dir)), data)
     target = f"{checkpoint_root(spark)}/pyfiles/folio-{digest.hexdigest()[:12]}.zip"
-    if "://" in target:
-        filesystem, inner = pafs.FileSystem.from_uri(target)
-    else:
-        filesystem, inner = pafs.LocalFileSystem(), local_path(target)
-    filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(inner) as out:
-        out.write(buffer.getvalue())
+    write_bytes(spark, target, buffer.getvalue())
     spark.sparkContext.addPyFile(target)
     spark.conf.set("spark.folio.shipped", "true")
