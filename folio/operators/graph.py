@@ -1,6 +1,6 @@
 """Graph jobs on DataFrames: connected components and parent chains.
 
-Both iterate joins and aggregations until a fixed point and checkpoint the
+Both iterate joins and aggregations until a fixed point and store the
 working table every round, so lineage (and the plan) stays short however
 many rounds a graph needs.
 """
@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.session import checkpoint_root
+from folio.session import checkpoint_root, settle
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -34,42 +34,40 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label each vertex of an undirected graph with its component's smallest vertex.
 
     ``edges(src, dst)`` may repeat and point either way; an edge with a NULL
-    end links nothing.  Each round gives the vertices a new random order,
-    points every vertex at its first neighbour if that comes before it,
-    follows these short chains and contracts the edges to what is left, so a
-    logarithmic number of rounds is enough whatever the graph's shape.
+    end links nothing.  Each round gives the vertices a random order, points
+    every vertex at its first neighbour, follows the pointers and contracts
+    the edges to what is left.  Only pairs can point at each other, so every
+    vertex with an edge merges and a logarithmic number of rounds is enough.
     First neighbours are combined before the shuffle, and the joins have a
     busy vertex on one side only, which Spark splits when it is skewed, so a
     vertex with very many neighbours never fills one task.  Returns
     ``(vertex, component)`` for every vertex of an edge, loops included.
     """
-    checkpoint_root(edges.sparkSession)
     edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     labels = (edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
               .select("vertex", F.col("vertex").alias("component")))
-    links = _canonical(edges).checkpoint(eager=True)
-    merged = False
+    links = settle(_canonical(edges), "graph")
     for turn in range(max_rounds):
         if links.isEmpty():
-            if not merged:
-                return labels
-            least = labels.groupBy("component").agg(F.min("vertex").alias("__least"))
-            return (labels.join(least, "component")
-                    .select("vertex", F.col("__least").alias("component")))
-        merged = True
+            break
         place = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("place"), F.col(c).alias("id"))
-        both = links.select("big", "small").unionByName(
-            links.select(F.col("small").alias("big"), F.col("big").alias("small")))
-        roots = (both.groupBy(F.col("big").alias("vertex")).agg(F.min(place("small")).alias("first"))
-                 .select("vertex", F.least(place("vertex"), "first")["id"].alias("root"))
-                 .checkpoint(eager=True))
-        for _ in range(2):
-            roots = _lookup(roots, "root", roots).checkpoint(eager=True)
-        labels = _lookup(labels, "component", roots).select("vertex", "component").checkpoint(eager=True)
-        links = _canonical(_lookup(_lookup(links, "big", roots), "small", roots)
-                           .select(F.col("big").alias("src"), F.col("small").alias("dst"))
-                           ).checkpoint(eager=True)
-    raise RuntimeError("connected components did not converge")
+        both = links.select(F.col("big").alias("vertex"), F.col("small").alias("next")).unionByName(
+            links.select(F.col("small").alias("vertex"), F.col("big").alias("next")))
+        first = settle(both.groupBy("vertex").agg(F.min(place("next"))["id"].alias("root")), "graph")
+        after = first.select(F.col("vertex").alias("root"), F.col("root").alias("second"))
+        roots = settle(first.join(after, "root").select("vertex", F.when(
+            F.col("second") == F.col("vertex"), F.least(place("vertex"), place("root"))["id"])
+            .otherwise(F.col("second")).alias("root")), "graph")
+        roots = settle(_lookup(roots, "root", roots), "graph")
+        labels = _lookup(labels, "component", roots)
+        links = settle(_canonical(_lookup(_lookup(links, "big", roots), "small", roots)
+                                  .select(F.col("big").alias("src"), F.col("small").alias("dst"))), "graph")
+    else:
+        raise RuntimeError("connected components did not converge")
+    labels = settle(labels.select("vertex", "component"), "graph")
+    least = labels.groupBy("component").agg(F.min("vertex").alias("__least"))
+    return settle(labels.join(settle(least, "graph"), "component")
+                  .select("vertex", F.col("__least").alias("component")), "graph")
 
 
 def resolve_roots(parents: DataFrame) -> DataFrame:
