@@ -38,6 +38,7 @@ VALUES = CHUNKS * WIDTH
 #: A linked pair agrees in fewer of the 45 values with a chance below 1 in 10,000.
 LEAST_AGREEMENT = 22
 PIVOT_ROUNDS = 2
+KEY_FIELDS = "key long, slot byte, class long"
 BLOCK_ROWS = 1024
 
 
@@ -100,6 +101,21 @@ def _unpacked(raw: bytes) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
+def key_rows(classes: pa.Array, keys: np.ndarray) -> pa.RecordBatch:
+    """Rows ``(key, slot, class)``; column ``slot`` of ``keys`` holds the keys of that slot."""
+    rows, slots = keys.shape
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys.ravel().view(np.int64)), pa.array(np.tile(np.arange(slots, dtype=np.int8), rows)),
+         pa.array(np.repeat(classes.to_numpy(), slots))], names=["key", "slot", "class"])
+
+
+def first_slot(same: np.ndarray) -> np.ndarray:
+    """The first slot in which pairs share a key, given which of their values agree."""
+    same = same.reshape(len(same), CHUNKS, WIDTH)
+    chunk = (same.sum(axis=2) >= WIDTH - ERRORS).argmax(axis=1)
+    return chunk * WIDTH + same[np.arange(len(same)), chunk].argmin(axis=1)
+
+
 def _keys(batches):
     left_out = list(combinations(range(WIDTH), ERRORS))
     for batch in batches:
@@ -115,11 +131,7 @@ def _keys(batches):
                     if at not in out:
                         total = total * BASE + values[:, :, at] + np.uint64(1)
                 keys.append(mix(total))
-        keys = np.concatenate(keys, axis=1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.ravel().view(np.int64)),
-             pa.array(np.repeat(batch.column("class").to_numpy(), keys.shape[1]))],
-            names=["key", "class"])
+        yield key_rows(batch.column("class"), np.stack(keys, axis=2).reshape(len(values), -1))
 
 
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
@@ -178,17 +190,22 @@ def _agreement(batches):
                 names=["src", "dst", "agreement"])
 
 
-def _across(batches):
+def _across(slot_of):
     """Pairs within a block that agree enough and lie in different components.
 
-    Rows are sorted by (key, block), the block's own rows before the visiting ones.
+    Rows are sorted by (key, block), the block's own rows before the visiting
+    ones.  A pair that shares several keys is given for the first only.
     """
+    return lambda batches: _block_pairs(batches, slot_of)
+
+
+def _block_pairs(batches, slot_of):
     current, rows, held = None, [], None
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("key", "block", "visits", "class", "component")]
+        columns = [batch.column(c).to_pylist() for c in ("key", "block", "visits", "slot", "class", "component")]
         values = _values(batch.column("signature")) if batch.num_rows else []
         src, dst = [], []
-        for key, block, visits, own, component, marks in zip(*columns, values):
+        for key, block, visits, slot, own, component, marks in zip(*columns, values):
             if (key, block) != current:
                 current, rows, held = (key, block), [], None
             if not visits:
@@ -199,7 +216,10 @@ def _across(batches):
                     continue
                 held = (np.array([r[0] for r in rows]), np.array([r[1] for r in rows]),
                         np.array([r[2] for r in rows]))
-            close = (np.count_nonzero(held[2] == marks, axis=1) >= LEAST_AGREEMENT) & (held[1] != component)
+            same = held[2] == marks
+            close = np.flatnonzero((np.count_nonzero(same, axis=1) >= LEAST_AGREEMENT) & (held[1] != component))
+            if len(close):
+                close = close[slot_of(same[close]) == slot]
             for other in held[0][close].tolist():
                 src.append(own)
                 dst.append(other)
@@ -212,7 +232,7 @@ def _labelled(buckets: DataFrame, components: DataFrame | None) -> DataFrame:
         return buckets.withColumn("component", F.col("class"))
     names = components.withColumnRenamed("vertex", "class")
     return (buckets.join(names, "class", "left")
-            .select("key", "class", F.coalesce("component", "class").alias("component")))
+            .select("key", "slot", "class", F.coalesce("component", "class").alias("component")))
 
 
 def _pivot_pairs(labelled: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
@@ -231,7 +251,7 @@ def _pivot_pairs(labelled: DataFrame, classes: DataFrame, turn: int) -> DataFram
     return pairs.groupBy("src").agg(F.max_by("dst", "agreement").alias("dst"))
 
 
-def _remaining_pairs(labelled: DataFrame, classes: DataFrame) -> DataFrame:
+def _remaining_pairs(labelled: DataFrame, classes: DataFrame, slot_of) -> DataFrame:
     """All pairs that share a key, agree enough and still lie in different components.
 
     A key's rows are dealt into blocks.  Rows outside the key's largest
@@ -247,36 +267,48 @@ def _remaining_pairs(labelled: DataFrame, classes: DataFrame) -> DataFrame:
     rows = (labelled.join(open_keys, "key")
             .join(classes.select("class", "signature"), "class"))
     home = rows.select("key", F.pmod(F.xxhash64("class"), "blocks").alias("block"),
-                       F.lit(False).alias("visits"), "class", "component", "signature")
+                       F.lit(False).alias("visits"), "slot", "class", "component", "signature")
     visits = (rows.where("component != largest")
               .select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-                      F.lit(True).alias("visits"), "class", "component", "signature"))
+                      F.lit(True).alias("visits"), "slot", "class", "component", "signature"))
     return (home.unionByName(visits).repartition("key", "block")
             .sortWithinPartitions("key", "block", "visits")
-            .mapInArrow(_across, "src long, dst long")
+            .mapInArrow(_across(slot_of), "src long, dst long")
             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
 
 
-def link_classes(classes: DataFrame, keys: DataFrame, sets_of) -> DataFrame:
+def _first_hops(links: DataFrame) -> DataFrame:
+    """Classes with the pivot of their pivot: no whole components, but never two in one."""
+    hops = links.groupBy("src").agg(F.min("dst").alias("dst"))
+    further = hops.select(F.col("src").alias("dst"), F.col("dst").alias("next"))
+    return hops.join(further, "dst", "left").select(
+        F.col("src").alias("vertex"), F.coalesce("next", "dst").alias("component"))
+
+
+def link_classes(classes: DataFrame, keys: DataFrame, sets_of, slot_of=first_slot) -> DataFrame:
     """Components ``(vertex, component)`` of classes that share a key and have similar full sets.
 
     ``classes(class, signature)`` are compared where they meet in
-    ``keys(key, class)``; ``sets_of(wanted)`` gives ``(class, shingles)`` of
-    at least the classes of ``wanted``.  Classes without a link are left out.
+    ``keys(key, slot, class)``; ``sets_of(wanted)`` gives ``(class,
+    shingles)`` of at least the classes of ``wanted``, and ``slot_of`` the
+    first slot that pairs share.  Classes without a link are left out.
     """
     shared = settle(keys.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
                     .where("low < high").select("key"), "shared_keys")
     buckets = settle(keys.join(shared, "key"), "buckets")
     sets = settle(sets_of(buckets.select("class").distinct()), "sets")
     links, components = None, None
-    for turn in range(PIVOT_ROUNDS + 1):
-        labelled = _labelled(buckets, components)
-        pairs = (_pivot_pairs(labelled, classes, turn) if turn < PIVOT_ROUNDS
-                 else _remaining_pairs(labelled, classes))
-        found = settle(confirmed(settle(pairs, "pairs"), sets), "links")
+    for turn in range(PIVOT_ROUNDS):
+        pairs = settle(_pivot_pairs(_labelled(buckets, components), classes, turn), "pairs")
+        found = settle(confirmed(pairs, sets), "links")
         links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
-    return components
+        components = settle(_first_hops(found), "hops") if turn + 1 < PIVOT_ROUNDS else connected_components(links)
+    pairs = settle(_remaining_pairs(_labelled(buckets, components), classes, slot_of), "pairs")
+    found = settle(confirmed(pairs, sets), "links")
+    if found.isEmpty():
+        return components
+    return connected_components(found.unionByName(
+        components.select(F.col("vertex").alias("src"), F.col("component").alias("dst"))))
 
 
 def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id",
@@ -302,7 +334,7 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id",
                 .mapInArrow(_packed_sets, "class long, shingles binary"))
 
     components = link_classes(classes, classes.select("class", "signature")
-                              .mapInArrow(_keys, "key long, class long"), sets_of)
+                              .mapInArrow(_keys, KEY_FIELDS), sets_of)
     named = classes.join(components.withColumnRenamed("vertex", "class"), "class", "left") \
         .select("class", "id", F.coalesce("component", "class").alias("component"))
     least = named.groupBy("component").agg(F.min("id").alias("least"))
