@@ -126,7 +126,7 @@ class Chains:
     def products(self, move: np.ndarray, emit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of each stretch, the scaled matrix that carries the state across it, and the scale's logarithm."""
         states = len(move)
-        across = np.tile(np.eye(states), (len(self.first), 1, 1))
+        across = np.tile(np.eye(states, dtype=move.dtype), (len(self.first), 1, 1))
         scale = np.zeros(len(self.first))
         for t in range(self.steps):
             n = self.active[t]
@@ -142,7 +142,7 @@ class Chains:
         start, move, emit = model
         across, scale = self.products(move, emit)
         state = np.tile(start, (self.documents, 1))
-        begin = np.empty((len(self.first), len(start)))
+        begin = np.empty((len(self.first), len(start)), dtype=start.dtype)
         likelihood = np.zeros(self.documents)
         for some in self.turns:
             own = self.owner[some]
@@ -157,7 +157,7 @@ class Chains:
         """Expected counts of first states, moves and emissions, given the texts."""
         start, move, emit = model
         _, begin, across = self.forward(model)
-        finish, state = np.empty_like(begin), np.ones((self.documents, len(start)))
+        finish, state = np.empty_like(begin), np.ones((self.documents, len(start)), dtype=start.dtype)
         for some in reversed(self.turns):
             own = self.owner[some]
             finish[some] = state[own]
@@ -232,9 +232,10 @@ def _expected_rows(shared_model):
     """One row for each symbol, then one for each state's moves, then one for the first states."""
     def run(batches):
         total = np.zeros((SYMBOLS + STATES + 1, STATES))
+        model = tuple(part.astype(np.float32) for part in shared_model.value)  # enough for expected counts
         for batch in pieces(batches, "symbols"):
             for _, chains in _chains(batch.column("symbols").to_pylist()):
-                first, moves, emitted = chains.expected(shared_model.value, SYMBOLS)
+                first, moves, emitted = chains.expected(model, SYMBOLS)
                 total += np.concatenate([emitted, moves, first[None]])
         rows = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), *map(pa.array, total[rows].T.copy())],

@@ -175,8 +175,9 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
 
 def train(docs: DataFrame, max_rows: int = 300) -> LicenceModel:
     """Train with prose from at most ``max_rows`` short documents, chosen by a hash of their id."""
-    rows = (docs.where(F.length("text").between(1, 2000)).orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(max_rows).select("text").collect())
+    chosen = (docs.where(F.length("text").between(1, 2000)).select("doc_id")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).distinct())
+    rows = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").limit(max_rows).collect()
     return fit([line for row in rows for line in row["text"].split("\n") if line])
 
 

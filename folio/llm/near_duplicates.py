@@ -12,8 +12,9 @@ key.  Links are confirmed on the full shingle sets, never on signatures.
 Documents with equal sets form one class and only classes are compared.
 Groups of thousands of near copies are resolved without listing their
 pairs: first every class is compared with one pivot of each of its keys,
-twice; then only classes that a key still holds in different components are
-compared with the key's other members, in blocks of bounded size.
+twice; then classes that a key still holds in different components are
+compared with the key's other members, in blocks of bounded size, first for
+the likeliest link of each and then for all that are left.
 """
 
 from __future__ import annotations
@@ -37,25 +38,36 @@ CHUNKS, WIDTH, ERRORS = 9, 5, 1
 VALUES = CHUNKS * WIDTH
 #: A linked pair agrees in fewer of the 45 values with a chance below 1 in 10,000.
 LEAST_AGREEMENT = 22
+#: Of 512 further values a linked pair agrees in fewer than this with a chance of about 1 in 100,000.
+FINE_VALUES, LEAST_FINE = 512, 342
 PIVOT_ROUNDS = 2
 KEY_FIELDS = "key long, slot byte, class long"
 BLOCK_ROWS = 1024
 
 
 
-def _multipliers(count: int) -> np.ndarray:
+def _minima(shingles: np.ndarray, count: int) -> np.ndarray:
+    """``count`` scrambled MinHash values of one non-empty shingle set."""
+    least = np.full(count, np.iinfo(np.uint64).max, dtype=np.uint64)
     with np.errstate(over="ignore"):
-        return mix(np.arange(1, count + 1, dtype=np.uint64) * BASE) | np.uint64(1)
+        factors = (mix(np.arange(1, count + 1, dtype=np.uint64) * BASE) | np.uint64(1))[:, None]
+        for start in range(0, len(shingles), 2048):
+            np.minimum(least, (factors * shingles[None, start:start + 2048]).min(axis=1), out=least)
+        return mix(least)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The 16-bit MinHash values of one non-empty shingle set."""
-    factors = _multipliers(VALUES)[:, None]
-    least = np.full(VALUES, np.iinfo(np.uint64).max, dtype=np.uint64)
-    with np.errstate(over="ignore"):
-        for start in range(0, len(shingles), 2048):
-            np.minimum(least, (factors * shingles[None, start:start + 2048]).min(axis=1), out=least)
-        return (mix(least) & np.uint64(0xFFFF)).astype(np.uint16)
+    return (_minima(shingles, VALUES) & np.uint64(0xFFFF)).astype(np.uint16)
+
+
+def _fine_signatures(batches):
+    """A second signature, of many 8-bit values, for classes whose links stay open."""
+    for batch in batches:
+        fine = [(_minima(mix(_unpacked(raw)), FINE_VALUES) & np.uint64(0xFF)).astype(np.uint8).tobytes()
+                for raw in batch.column("shingles").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(fine, pa.binary())],
+                                         names=["class", "fine"])
 
 
 def _shingle_sets(batches):
@@ -190,35 +202,42 @@ def _agreement(batches):
                 names=["src", "dst", "agreement"])
 
 
-def _across(slot_of):
+def _across(slot_of, best: bool):
     """Pairs within a block that agree enough and lie in different components.
 
     Rows are sorted by (key, block), the block's own rows before the visiting
-    ones.  A pair that shares several keys is given for the first only.
+    ones.  A pair that shares several keys is given for the first only; with
+    ``best`` a visiting class gives one pair, with the member that agrees most.
     """
-    return lambda batches: _block_pairs(batches, slot_of)
+    return lambda batches: _block_pairs(batches, slot_of, best)
 
 
-def _block_pairs(batches, slot_of):
+def _block_pairs(batches, slot_of, best: bool):
     current, rows, held = None, [], None
     for batch in batches:
         columns = [batch.column(c).to_pylist() for c in ("key", "block", "visits", "slot", "class", "component")]
         values = _values(batch.column("signature")) if batch.num_rows else []
+        fine = np.frombuffer(b"".join(batch.column("fine").to_pylist()), np.uint8).reshape(-1, FINE_VALUES)
         src, dst = [], []
-        for key, block, visits, slot, own, component, marks in zip(*columns, values):
+        for key, block, visits, slot, own, component, marks, finer in zip(*columns, values, fine):
             if (key, block) != current:
                 current, rows, held = (key, block), [], None
             if not visits:
-                rows.append((own, component, marks))
+                rows.append((own, component, marks, finer))
                 continue
             if held is None:
                 if not rows:
                     continue
                 held = (np.array([r[0] for r in rows]), np.array([r[1] for r in rows]),
-                        np.array([r[2] for r in rows]))
+                        np.array([r[2] for r in rows]), np.array([r[3] for r in rows]))
             same = held[2] == marks
-            close = np.flatnonzero((np.count_nonzero(same, axis=1) >= LEAST_AGREEMENT) & (held[1] != component))
+            agree = np.where(held[1] != component, np.count_nonzero(same, axis=1), 0)
+            close = np.flatnonzero(agree >= LEAST_AGREEMENT)
             if len(close):
+                close = close[np.count_nonzero(held[3][close] == finer, axis=1) >= LEAST_FINE]
+            if len(close) and best:
+                close = close[agree[close].argmax(keepdims=True)]
+            elif len(close):
                 close = close[slot_of(same[close]) == slot]
             for other in held[0][close].tolist():
                 src.append(own)
@@ -251,7 +270,7 @@ def _pivot_pairs(labelled: DataFrame, classes: DataFrame, turn: int) -> DataFram
     return pairs.groupBy("src").agg(F.max_by("dst", "agreement").alias("dst"))
 
 
-def _remaining_pairs(labelled: DataFrame, classes: DataFrame, slot_of) -> DataFrame:
+def _remaining_pairs(labelled: DataFrame, classes: DataFrame, slot_of, best: bool) -> DataFrame:
     """All pairs that share a key, agree enough and still lie in different components.
 
     A key's rows are dealt into blocks.  Rows outside the key's largest
@@ -265,15 +284,15 @@ def _remaining_pairs(labelled: DataFrame, classes: DataFrame, slot_of) -> DataFr
     open_keys = settle(sizes.select("key", "largest", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks")),
                        "open_keys")
     rows = (labelled.join(open_keys, "key")
-            .join(classes.select("class", "signature"), "class"))
+            .join(classes, "class"))
     home = rows.select("key", F.pmod(F.xxhash64("class"), "blocks").alias("block"),
-                       F.lit(False).alias("visits"), "slot", "class", "component", "signature")
+                       F.lit(False).alias("visits"), "slot", "class", "component", "signature", "fine")
     visits = (rows.where("component != largest")
               .select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-                      F.lit(True).alias("visits"), "slot", "class", "component", "signature"))
+                      F.lit(True).alias("visits"), "slot", "class", "component", "signature", "fine"))
     return (home.unionByName(visits).repartition("key", "block")
             .sortWithinPartitions("key", "block", "visits")
-            .mapInArrow(_across(slot_of), "src long, dst long")
+            .mapInArrow(_across(slot_of, best), "src long, dst long")
             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
 
 
@@ -303,12 +322,15 @@ def link_classes(classes: DataFrame, keys: DataFrame, sets_of, slot_of=first_slo
         found = settle(confirmed(pairs, sets), "links")
         links = found if links is None else links.unionByName(found)
         components = settle(_first_hops(found), "hops") if turn + 1 < PIVOT_ROUNDS else connected_components(links)
-    pairs = settle(_remaining_pairs(_labelled(buckets, components), classes, slot_of), "pairs")
-    found = settle(confirmed(pairs, sets), "links")
-    if found.isEmpty():
-        return components
-    return connected_components(found.unionByName(
-        components.select(F.col("vertex").alias("src"), F.col("component").alias("dst"))))
+    fine = settle(classes.select("class", "signature").join(
+        sets.mapInArrow(_fine_signatures, "class long, fine binary").dropDuplicates(["class"]), "class"), "fine")
+    for best in (True, False):
+        pairs = settle(_remaining_pairs(_labelled(buckets, components), fine, slot_of, best), "pairs")
+        found = settle(confirmed(pairs, sets), "links")
+        if not found.isEmpty():
+            components = connected_components(found.unionByName(
+                components.select(F.col("vertex").alias("src"), F.col("component").alias("dst"))))
+    return components
 
 
 def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id",

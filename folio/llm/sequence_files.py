@@ -26,8 +26,8 @@ LENGTH = 2048
 BATCH_SEQUENCES = 256
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a worker keeps.
-KEEP = 500_000
+#: Words whose ids a worker keeps; the first it meets, so all frequent ones.
+KEEP = 400_000
 FILE_FIELDS = "path string, part int, tokens long"
 
 
@@ -43,15 +43,19 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.kind = kind
+        self.kind, self.others = kind, {}
+
+    def __missing__(self, word: str) -> bytes:
+        return self.others[word]
 
     def learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > KEEP:
-            self.clear()
-            new = list(words)
-        for encoding, word in zip(self.tokenizer.encode_batch_fast(new, add_special_tokens=False), new):
-            self[word] = np.array(encoding.ids, dtype=self.kind).tobytes()
+        """Work out new words; once ``KEEP`` are known, others last for one call only."""
+        new, self.others = [w for w in words if w not in self], {}
+        for at in range(0, len(new), 5000):
+            some = new[at:at + 5000]
+            target = self if len(self) < KEEP else self.others
+            for encoding, word in zip(self.tokenizer.encode_batch_fast(some, add_special_tokens=False), some):
+                target[word] = np.array(encoding.ids, dtype=self.kind).tobytes()
 
     def of(self, texts: list[str | None], end: bytes) -> list[bytes]:
         cut = [(text or "").replace("\n", " ").split(" ") for text in texts]
@@ -147,7 +151,7 @@ def _file_writer(folder: str, tokenizer, kind: str, end_id: int, length: int):
         part, name = context.partitionId(), f"part-{context.partitionId():05d}-{uuid.uuid4().hex}.arrow"
         known, end = WordIds(tokenizer.value, kind), np.array([end_id], dtype=kind).tobytes()
         writer = None
-        for batch in pieces(batches, "text", 4 << 20):
+        for batch in pieces(batches, "text", 2 << 20):
             if writer is None:
                 sink = store.open_output_stream(f"{base}/{name}")
                 writer = SequenceWriter(sink, kind, length)
