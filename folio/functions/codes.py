@@ -16,12 +16,14 @@ def natural_order_key(code: Column) -> Column:
 
     Fields, compared in order: prefix (text before the first digit, star as
     ``*``), whether the code has a digit (codes without one sort first),
-    the number formed by all its digits, and the suffix running from the
+    the number formed by all its digits (its length without leading zeros,
+    then its digits, so any size compares rightly), and the suffix running from the
     last non-digit after the first digit (star as ``*``).
     """
     prefix = F.translate(F.regexp_extract(code, r"^([^0-9]*)", 1), STAR, "*")
     digits = F.regexp_replace(code, r"[^0-9]", "")
-    number = F.when(digits != "", digits.try_cast("decimal(38,0)"))
+    leading = F.regexp_replace(digits, r"^0+", "")
+    number = F.when(digits != "", F.struct(F.length(leading).alias("length"), leading.alias("digits")))
     suffix = F.translate(
         F.regexp_extract(code, r"(?s)^[^0-9]*[0-9].*([^0-9][0-9]*)$", 1), STAR, "*")
     return F.struct(

@@ -98,7 +98,7 @@ def fold_name(col: Column) -> Column:
 
 def terms(col: Column) -> Column:
     """Array of the maximal runs of Unicode letters or digits, lower-cased."""
-    return F.regexp_extract_all(F.lower(col), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.transform(F.regexp_extract_all(col, F.lit(r"[\p{L}\p{Nd}]+"), 0), F.lower)
 
 
 def upper_code(col: Column) -> Column:

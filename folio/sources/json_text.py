@@ -10,10 +10,12 @@ def is_json_object(text: Column) -> Column:
     """True when ``text`` is one JSON object, surrounding white space allowed.
 
     ``json_object_keys`` is NULL for invalid JSON and for any value that is
-    not an object; the brace test rejects text trailing the object.
+    not an object, but reads only the first value; as the element of an array
+    the text must hold exactly one.
     """
     braces = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
-    return F.coalesce(braces & F.json_object_keys(text).isNotNull(), F.lit(False))
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    return F.coalesce(braces & F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 
 def json_field_text(doc: Column, field: str) -> Column:
@@ -29,7 +31,7 @@ def json_array_elements(array_text: Column) -> Column:
 
 def digits_to_bigint(text: Column) -> Column:
     """An integer read from JSON text or a JSON string of digits; otherwise NULL."""
-    return F.when(text.rlike(r"^-?[0-9]{1,18}$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
 def text_to_boolean(text: Column) -> Column:

@@ -28,7 +28,8 @@ def read_document_files(spark: SparkSession, folder: str, pattern: str = "*.json
     # The scan reports URIs (file:/... or scheme://...); cut at the folder's own name.
     anchor = root.split(":", 1)[-1].lstrip("/")
     rel = F.regexp_extract(file_path, r"^.*?" + _regex_escape(anchor) + r"/(.*)$", 1)
-    return df.select(rel.alias("path"), F.col("value").alias("body"))
+    name = F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))
+    return df.select(name.alias("path"), F.col("value").alias("body"))
 
 
 def _regex_escape(text: str) -> str:

@@ -1,6 +1,4 @@
 import json
-from decimal import Decimal
-
 from pyspark.sql import functions as F
 
 from folio.functions.codes import natural_order_key, pad_code
@@ -37,7 +35,8 @@ def test_code_vectors(spark):
     for code, (prefix, number, suffix), padded in CODE_VECTORS:
         g = got[code]
         assert (g[0], g[2], g[3]) == (prefix, suffix, padded), code
-        assert g[1] == (Decimal(number) if number is not None else None), code
+        assert (None if g[1] is None else int(g[1].digits or 0)) == (
+            None if number is None else int(number)), code
 
 
 DATE_VECTORS = [
