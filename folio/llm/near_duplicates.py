@@ -255,19 +255,19 @@ def _labelled(buckets: DataFrame, components: DataFrame | None) -> DataFrame:
 
 
 def _pivot_pairs(labelled: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Each class with the pivot, of all its keys' pivots, that its signature agrees with most."""
+    """Each class with the pivot that most of its keys share, if their signatures agree enough."""
     pivots = settle(labelled.groupBy("key").agg(
         F.min(F.struct(F.xxhash64("class", F.lit(turn)).alias("place"), F.col("class").alias("dst"),
                        F.col("component").alias("other"))).alias("pivot"),
         F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high").select("key", "pivot.dst", "pivot.other"), "pivots")
-    pairs = (labelled.join(pivots, "key").where("component != other")
-             .select(F.col("class").alias("src"), "dst").distinct())
+    shared = (labelled.join(pivots, "key").where("component != other")
+              .groupBy(F.col("class").alias("src"), "dst").agg(F.count("*").alias("n")))
+    pairs = shared.groupBy("src").agg(F.max(F.struct("n", "dst")).alias("most")).select("src", "most.dst")
     marks = classes.select("class", "signature")
-    pairs = (pairs.join(marks.toDF("src", "a"), "src").join(marks.toDF("dst", "b"), "dst")
-             .mapInArrow(_agreement, "src long, dst long, agreement int")
-             .where(F.col("agreement") >= LEAST_AGREEMENT))
-    return pairs.groupBy("src").agg(F.max_by("dst", "agreement").alias("dst"))
+    return (pairs.join(marks.toDF("src", "a"), "src").join(marks.toDF("dst", "b"), "dst")
+            .mapInArrow(_agreement, "src long, dst long, agreement int")
+            .where(F.col("agreement") >= LEAST_AGREEMENT).select("src", "dst"))
 
 
 def _remaining_pairs(labelled: DataFrame, classes: DataFrame, slot_of, best: bool) -> DataFrame:
