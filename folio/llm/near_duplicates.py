@@ -14,7 +14,8 @@ Groups of thousands of near copies are resolved without listing their
 pairs: first every class is compared with one pivot of each of its keys,
 twice; then classes that a key still holds in different components are
 compared with the key's other members, in blocks of bounded size, first for
-the likeliest link of each and then for all that are left.
+the likeliest link of each and then for all that are left.  Blocks hold the
+full sets of all but very long texts, so they give links, not candidates.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ VALUES = CHUNKS * WIDTH
 LEAST_AGREEMENT = 22
 #: Of 512 further values a linked pair agrees in fewer than this with a chance of about 1 in 100,000.
 FINE_VALUES, LEAST_FINE = 512, 342
+#: Sets of up to so many shingles are compared within their block; pairs with a larger one are joined to them.
+SHORT_SET = 2048
 PIVOT_ROUNDS = 2
 KEY_FIELDS = "key long, slot byte, class long"
 BLOCK_ROWS = 1024
@@ -62,12 +65,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _fine_signatures(batches):
-    """A second signature, of many 8-bit values, for classes whose links stay open."""
+    """A second signature, of many 8-bit values, for classes whose links stay open; short sets come along."""
     for batch in batches:
         fine = [(_minima(mix(_unpacked(raw)), FINE_VALUES) & np.uint64(0xFF)).astype(np.uint8).tobytes()
                 for raw in batch.column("shingles").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(fine, pa.binary())],
-                                         names=["class", "fine"])
+        short = [raw if len(raw) <= 5 * SHORT_SET else None for raw in batch.column("shingles").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("class"), pa.array(fine, pa.binary()), pa.array(short, pa.binary())],
+            names=["class", "fine", "short"])
 
 
 def _shingle_sets(batches):
@@ -202,6 +207,36 @@ def _agreement(batches):
                 names=["src", "dst", "agreement"])
 
 
+class _Block:
+    """The own rows of one block, which visiting rows are compared with."""
+
+    def __init__(self, rows: list[tuple]):
+        names, components, marks, fine, self.sets = zip(*rows)
+        self.names, self.components = np.array(names), np.array(components)
+        self.marks, self.fine = np.array(marks), np.array(fine)
+
+    def partners(self, component, slot, marks, fine, raw, slot_of, best: bool):
+        """``(class, sure)`` of own rows in other components that a visiting row may link with.
+
+        Where both full sets are here, only true links are given, and are sure.
+        """
+        same = self.marks == marks
+        agree = np.where(self.components != component, np.count_nonzero(same, axis=1), 0)
+        close = np.flatnonzero(agree >= LEAST_AGREEMENT)
+        if len(close):
+            close = close[np.count_nonzero(self.fine[close] == fine, axis=1) >= LEAST_FINE]
+        if len(close) and best:
+            close = close[agree[close].argmax(keepdims=True)]
+        elif len(close):
+            close = close[slot_of(same[close]) == slot]
+        own = _unpacked(raw) if raw is not None and len(close) else None
+        for at in close:
+            if own is None or self.sets[at] is None:
+                yield int(self.names[at]), False
+            elif linked(own, _unpacked(self.sets[at])):
+                yield int(self.names[at]), True
+
+
 def _across(slot_of, best: bool):
     """Pairs within a block that agree enough and lie in different components.
 
@@ -209,41 +244,27 @@ def _across(slot_of, best: bool):
     ones.  A pair that shares several keys is given for the first only; with
     ``best`` a visiting class gives one pair, with the member that agrees most.
     """
-    return lambda batches: _block_pairs(batches, slot_of, best)
-
-
-def _block_pairs(batches, slot_of, best: bool):
-    current, rows, held = None, [], None
-    for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("key", "block", "visits", "slot", "class", "component")]
-        values = _values(batch.column("signature")) if batch.num_rows else []
-        fine = np.frombuffer(b"".join(batch.column("fine").to_pylist()), np.uint8).reshape(-1, FINE_VALUES)
-        src, dst = [], []
-        for key, block, visits, slot, own, component, marks, finer in zip(*columns, values, fine):
-            if (key, block) != current:
-                current, rows, held = (key, block), [], None
-            if not visits:
-                rows.append((own, component, marks, finer))
-                continue
-            if held is None:
-                if not rows:
-                    continue
-                held = (np.array([r[0] for r in rows]), np.array([r[1] for r in rows]),
-                        np.array([r[2] for r in rows]), np.array([r[3] for r in rows]))
-            same = held[2] == marks
-            agree = np.where(held[1] != component, np.count_nonzero(same, axis=1), 0)
-            close = np.flatnonzero(agree >= LEAST_AGREEMENT)
-            if len(close):
-                close = close[np.count_nonzero(held[3][close] == finer, axis=1) >= LEAST_FINE]
-            if len(close) and best:
-                close = close[agree[close].argmax(keepdims=True)]
-            elif len(close):
-                close = close[slot_of(same[close]) == slot]
-            for other in held[0][close].tolist():
-                src.append(own)
-                dst.append(other)
-        yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())],
-                                         names=["src", "dst"])
+    def run(batches):
+        current, rows, block = None, [], None
+        for batch in batches:
+            columns = [batch.column(c).to_pylist()
+                       for c in ("key", "block", "visits", "slot", "class", "component", "short")]
+            values = _values(batch.column("signature")) if batch.num_rows else []
+            fine = np.frombuffer(b"".join(batch.column("fine").to_pylist()), np.uint8).reshape(-1, FINE_VALUES)
+            found = []
+            for key, number, visits, slot, own, component, raw, marks, finer in zip(*columns, values, fine):
+                if (key, number) != current:
+                    current, rows, block = (key, number), [], None
+                if not visits:
+                    rows.append((own, component, marks, finer, raw))
+                elif rows:
+                    block = block or _Block(rows)
+                    found += [(own, *other) for other in
+                              block.partners(component, slot, marks, finer, raw, slot_of, best)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int64()),
+                 pa.array([x[2] for x in found], pa.bool_())], names=["src", "dst", "sure"])
+    return run
 
 
 def _labelled(buckets: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -271,7 +292,7 @@ def _pivot_pairs(labelled: DataFrame, classes: DataFrame, turn: int) -> DataFram
 
 
 def _remaining_pairs(labelled: DataFrame, classes: DataFrame, slot_of, best: bool) -> DataFrame:
-    """All pairs that share a key, agree enough and still lie in different components.
+    """Pairs ``(src, dst, sure)`` that share a key, agree enough and still lie in different components.
 
     A key's rows are dealt into blocks.  Rows outside the key's largest
     component also visit every other block, so no pair is missed and the
@@ -286,14 +307,14 @@ def _remaining_pairs(labelled: DataFrame, classes: DataFrame, slot_of, best: boo
     rows = (labelled.join(open_keys, "key")
             .join(classes, "class"))
     home = rows.select("key", F.pmod(F.xxhash64("class"), "blocks").alias("block"),
-                       F.lit(False).alias("visits"), "slot", "class", "component", "signature", "fine")
+                       F.lit(False).alias("visits"), "slot", "class", "component", "signature", "fine", "short")
     visits = (rows.where("component != largest")
               .select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-                      F.lit(True).alias("visits"), "slot", "class", "component", "signature", "fine"))
+                      F.lit(True).alias("visits"), "slot", "class", "component", "signature", "fine", "short"))
     return (home.unionByName(visits).repartition("key", "block")
             .sortWithinPartitions("key", "block", "visits")
-            .mapInArrow(_across(slot_of, best), "src long, dst long")
-            .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+            .mapInArrow(_across(slot_of, best), "src long, dst long, sure boolean")
+            .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"), "sure").distinct())
 
 
 def _first_hops(links: DataFrame) -> DataFrame:
@@ -323,10 +344,11 @@ def link_classes(classes: DataFrame, keys: DataFrame, sets_of, slot_of=first_slo
         links = found if links is None else links.unionByName(found)
         components = settle(_first_hops(found), "hops") if turn + 1 < PIVOT_ROUNDS else connected_components(links)
     fine = settle(classes.select("class", "signature").join(
-        sets.mapInArrow(_fine_signatures, "class long, fine binary").dropDuplicates(["class"]), "class"), "fine")
+        sets.mapInArrow(_fine_signatures, "class long, fine binary, short binary").dropDuplicates(["class"]), "class"), "fine")
     for best in (True, False):
         pairs = settle(_remaining_pairs(_labelled(buckets, components), fine, slot_of, best), "pairs")
-        found = settle(confirmed(pairs, sets), "links")
+        found = settle(pairs.where("sure").select("src", "dst").unionByName(
+            confirmed(pairs.where("NOT sure"), sets)), "links")
         if not found.isEmpty():
             components = connected_components(found.unionByName(
                 components.select(F.col("vertex").alias("src"), F.col("component").alias("dst"))))
