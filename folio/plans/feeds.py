@@ -53,7 +53,8 @@ def duplicate_feed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     column, so the count of versions is a cheap distinct count per id.
     """
     cards = read_table(spark, tables_dir, "feed_cards").where(F.col("id").isNotNull())
-    row_hash = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cards.columns])), 256)
+    exact = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in cards.dtypes]
+    row_hash = F.sha2(F.to_json(F.struct(*exact)), 256)   # JSON text would cut times to milliseconds
     return (cards.select("id", "fetched_at", row_hash.alias("__v"))
             .groupBy("id")
             .agg(F.count(F.lit(1)).alias("n_rows"),

@@ -20,7 +20,7 @@ from folio.operators.nesting import attach_children as _attach
 from folio.operators.nesting import nest_children, ordered_children
 from folio.operators.ranking import group_positions
 from folio.plans.feeds import latest_cards, latest_sets
-from folio.plans.staging import snapshot_files, write_staged
+from folio.plans.staging import snapshot_files, stage_cards, stage_sets, write_staged
 from folio.schemas import DOCUMENT_CARD_FIELDS, DOCUMENT_SET_FIELDS
 from folio.session import checkpoint_root, new_run_dir, path_exists
 from folio.sinks.documents import SUCCESS, duplicate_paths as _duplicate_paths
@@ -98,14 +98,23 @@ def render_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                        flat_set_body(["code", "name", "source_id"]).alias("body"))
 
 
+def document_sets(staged_sets: DataFrame) -> DataFrame:
+    """For each code, the staged set that the cards of that code belong to."""
+    return (staged_sets.where((F.col("status") != "removed") & F.col("code").isNotNull())
+            .groupBy("code").agg(F.min(F.struct("status", "source_id", "id", "name")).alias("first"))
+            .select("code", "first.*"))
+
+
 def nested_documents(staged_sets: DataFrame, staged_cards: DataFrame) -> DataFrame:
     """``(path, body)`` of one document per staged set that has staged cards.
 
     Body keys: id, code, name, source_id, then ``cards`` in natural
     collector-number order, each card with id, set_code, collector_number,
-    name, source_id; indent 2 and a final newline.
+    name, source_id; indent 2 and a final newline.  Where staged sets share a
+    code (a reissued set), the cards go to one of them: a kept one before a
+    new one, then the smallest source id.
     """
-    sets = staged_sets.where(F.col("status") != "removed").select(*DOCUMENT_SET_FIELDS)
+    sets = document_sets(staged_sets).select(*DOCUMENT_SET_FIELDS)
     cards = staged_cards.where(F.col("status") != "removed").select(*DOCUMENT_CARD_FIELDS)
     groups = ordered_children(cards, "set_code", "cards", "collector_number", "source_id",
                               DOCUMENT_CARD_FIELDS)
@@ -121,50 +130,66 @@ def nested_documents(staged_sets: DataFrame, staged_cards: DataFrame) -> DataFra
                        body.alias("body"))
 
 
-def set_documents(staged_sets: DataFrame) -> DataFrame:
-    """Flat documents ``sets/CODE_slug.json`` of staged sets, sorted keys, indent 2."""
+def set_documents(staged_sets: DataFrame, with_source_id: bool = False) -> DataFrame:
+    """Flat documents ``sets/CODE_slug.json`` of staged sets, sorted keys, indent 2.
+
+    ``with_source_id`` ends each name with ``_source-id``, which keeps apart
+    sets that share code and name.
+    """
     sets = staged_sets.where(F.col("status") != "removed")
-    return sets.select(set_document_path(F.col("code"), F.col("name"), "sets/").alias("path"),
-                       flat_set_body(["code", "id", "name", "source_id"]).alias("body"))
+    path = set_document_path(F.col("code"), F.col("name"), "sets/")
+    if with_source_id:
+        path = F.concat(F.regexp_replace(path, r"\.json$", "_"), F.col("source_id"), F.lit(".json"))
+    return sets.select(path.alias("path"),
+                       flat_set_body(["code", "id", "name", "source_id"]).alias("body"), "status")
 
 
 def card_documents(staged_cards: DataFrame) -> DataFrame:
-    """Flat documents ``cards/SET/padded_slug.json``: sorted keys, indent 4, no final newline."""
+    """Flat documents ``cards/SET/padded_slug_source-id.json``: sorted keys, indent 4, no final newline.
+
+    The source id keeps apart printings that share set, number and name,
+    such as translations.
+    """
     cards = staged_cards.where(F.col("status") != "removed")
     path = F.concat(F.lit("cards/"), F.col("set_code"), F.lit("/"),
                     pad_code(F.col("collector_number")), F.lit("_"), slug(F.col("name")),
-                    F.lit(".json"))
+                    F.lit("_"), F.col("source_id"), F.lit(".json"))
     body = flat_set_body(["collector_number", "id", "name", "set_code", "source_id"], indent=4,
                          newline=False)
-    return cards.select(path.alias("path"), body.alias("body"))
+    return cards.select(path.alias("path"), body.alias("body"), "status")
 
 
-def _publish(spark: SparkSession, tables_dir: str, job: str, build) -> DataFrame:
-    run = new_run_dir(spark, job)
-    sets, cards = write_staged(spark, tables_dir, run)
-    out = f"{run}/documents"
-    write_documents(build(sets, cards), out)
-    return read_document_files(spark, out)
+def _published(spark: SparkSession, docs: DataFrame, run: str) -> DataFrame:
+    write_documents(docs, f"{run}/documents")
+    return read_document_files(spark, f"{run}/documents")
 
 
 def publish_nested_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage, then publish one nested document per set with cards; returns the files."""
-    return _publish(spark, tables_dir, "publish_nested", nested_documents)
+    run = new_run_dir(spark, "publish_nested")
+    return _published(spark, nested_documents(*write_staged(spark, tables_dir, run)), run)
 
 
 def publish_set_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage, then publish one flat document per staged set; returns the files."""
-    return _publish(spark, tables_dir, "publish_sets", lambda s, c: set_documents(s))
+    run = new_run_dir(spark, "publish_sets")
+    return _published(spark, set_documents(stage_sets(spark, tables_dir, run)), run)
 
 
 def publish_card_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage, then publish one flat document per staged card; returns the files."""
-    return _publish(spark, tables_dir, "publish_cards", lambda s, c: card_documents(c))
+    run = new_run_dir(spark, "publish_cards")
+    return _published(spark, card_documents(stage_cards(spark, tables_dir, run)), run)
 
 
-def refresh(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> dict:
+def refresh(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+            previous: str | None = None) -> dict:
     """The whole refresh: last snapshot plus today's feed give the next snapshot.
 
+    ``previous`` is the folder of the last published documents, such as the
+    ``snapshot`` of an earlier refresh; without it they come from the table
+    ``snapshot_files``.
+
     Steps: quarantine unreadable snapshot files; stage sets and cards
     (ids kept, minted ids written once); refuse colliding paths; write the
     documents into ``run_dir/snapshot``; record the new snapshot's
@@ -173,9 +198,9 @@ def refresh(spark: SparkSession, tables_dir: str, run_dir: str | None = None) ->
     folders written.
     """
     run = run_dir or new_run_dir(spark, "refresh")
-    files = snapshot_files(spark, tables_dir)
+    files = read_document_files(spark, previous) if previous else snapshot_files(spark, tables_dir)
     write_version(unreadable(files), f"{run}/quarantine")
-    sets, cards = write_staged(spark, tables_dir, run)
+    sets, cards = write_staged(spark, tables_dir, run, files)
     out = f"{run}/snapshot"
     if not path_exists(spark, f"{out}/{SUCCESS}"):
         write_documents(nested_documents(sets, cards), out, allow_existing=True)

@@ -83,25 +83,31 @@ def staged_cards_frame(spark: SparkSession, tables_dir: str, prev: DataFrame | N
     return reconcile(prev, upstream, CARD_COLUMNS)
 
 
-def _stage(spark: SparkSession, tables_dir: str, run_dir: str, entity: str) -> DataFrame:
+def _stage(spark: SparkSession, tables_dir: str, run_dir: str, entity: str,
+           files: DataFrame | None = None) -> DataFrame:
     """Write the narrow previous side once, then the staged table, for one entity.
 
     The snapshot documents are parsed once per run; the duplicate-key check
     and the reconciliation both read the written ``(id, source_id)`` table.
     """
+    files = files if files is not None else snapshot_files(spark, tables_dir)
     if entity == "sets":
-        prev = previous_sets(spark, tables_dir).select("id", "source_id")
-        build = staged_sets_frame
+        prev, build = snapshot_parents(files).select("id", "source_id"), staged_sets_frame
     else:
-        prev = previous_cards(spark, tables_dir).select("id", "source_id")
-        build = staged_cards_frame
+        prev, build = snapshot_children(files).select("id", "source_id"), staged_cards_frame
     prev = write_version(prev, f"{run_dir}/previous_{entity}")
     return write_version(build(spark, tables_dir, prev), f"{run_dir}/staged_{entity}")
 
 
-def write_staged(spark: SparkSession, tables_dir: str, run_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write (or reuse) this run's staged sets and cards; returns scans of both."""
-    return _stage(spark, tables_dir, run_dir, "sets"), _stage(spark, tables_dir, run_dir, "cards")
+def write_staged(spark: SparkSession, tables_dir: str, run_dir: str,
+                 files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write (or reuse) this run's staged sets and cards; returns scans of both.
+
+    ``files(path, body)`` are the last published documents, by default
+    those of the table ``snapshot_files``.
+    """
+    return (_stage(spark, tables_dir, run_dir, "sets", files),
+            _stage(spark, tables_dir, run_dir, "cards", files))
 
 
 def stage_sets(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,11 @@
 """Event-time lateness of landed rows, in stored order, as a stream.
 
 For every row, ``max_before`` is the greatest ``fetched_at`` of all rows
-stored before it (files by path, rows in file order).  Within a
-micro-batch it combines three parts, none of which puts the batch in one
-task: the running maximum carried from earlier batches (one value kept
-per batch), the maximum of earlier files of the batch (one row per file)
-and a running maximum inside each file (a window per file).
+stored before it (files by path, rows in file order).  Files can land in any
+order, so the stream keeps four narrow columns of every row and lateness is
+derived over all of them in stored order.  No task holds a whole file: each
+file is cut into ranges of rows, and a row's maximum combines those of
+earlier files, of earlier ranges of its file and of earlier rows of its range.
 """
 
 from __future__ import annotations
@@ -14,27 +14,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.functions.dates import utc_hour_start
-from folio.streaming.common import (file_stream, read_batches, read_value, run_available,
-                                    write_batch, write_value)
+from folio.streaming.common import file_stream, read_batches, run_available, write_batch
 
-LATE_ROWS_DDL = "id string, fetched_at timestamp, max_before timestamp, lag_seconds bigint"
-ARRIVALS_DDL = "window_start timestamp, rows bigint, late_rows bigint"
-WINDOW_IDS_DDL = "window_start timestamp, id string"
+LANDED_DDL = "id string, fetched_at timestamp, _file string, _row bigint"
+RANGE_ROWS = 100_000
 
 
-def with_max_before(batch: DataFrame, carried) -> DataFrame:
+def with_max_before(landed: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Add ``max_before`` to rows carrying ``_file``, ``_row`` and ``fetched_at``."""
-    files = batch.groupBy("_file").agg(F.max("fetched_at").alias("__file_max"))
-    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select("_file", F.max("__file_max").over(earlier_files).alias("__files_before"))
-    in_file = Window.partitionBy("_file").orderBy("_row").rowsBetween(
-        Window.unboundedPreceding, -1)
-    rows = batch.withColumn("__in_file", F.max("fetched_at").over(in_file))
-    start = F.lit(carried).cast("timestamp") if carried else F.lit(None).cast("timestamp")
-    return (rows.join(files, "_file", "left")
-            .withColumn("max_before", F.greatest(start, F.col("__files_before"),
-                                                 F.col("__in_file")))
-            .drop("__in_file", "__files_before"))
+    rows = landed.withColumn("_range", F.floor(F.col("_row") / range_rows))
+    ranges = rows.groupBy("_file", "_range").agg(F.max("fetched_at").alias("newest"))
+    files = ranges.groupBy("_file").agg(F.max("newest").alias("newest"))
+
+    def earlier(window):
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    files = files.select("_file", F.max("newest").over(earlier(Window.orderBy("_file"))).alias("files_before"))
+    ranges = (ranges.withColumn("ranges_before", F.max("newest").over(
+                  earlier(Window.partitionBy("_file").orderBy("_range"))))
+              .join(files, "_file")
+              .select("_file", "_range", F.greatest("files_before", "ranges_before").alias("__before")))
+    in_range = F.max("fetched_at").over(earlier(Window.partitionBy("_file", "_range").orderBy("_row")))
+    return (rows.withColumn("__in_range", in_range).join(ranges, ["_file", "_range"])
+            .withColumn("max_before", F.greatest("__before", "__in_range"))
+            .drop("__before", "__in_range", "_range"))
 
 
 def late_flag(max_before, fetched_at, allowed_seconds: int):
@@ -43,36 +46,25 @@ def late_flag(max_before, fetched_at, allowed_seconds: int):
         F.lit(False))
 
 
-def _carry(spark: SparkSession, target: str, batch_id: int) -> str | None:
-    return read_value(spark, f"{target}/state/batch={batch_id - 1:010d}") if batch_id > 0 else None
-
+def _landed(spark: SparkSession, source_folder: str, schema: str, target: str, pattern: str | None,
+            files_per_batch: int | None) -> DataFrame:
+    """Stream what has landed since the last run into ``target``; return all rows kept there."""
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("id", "fetched_at", "_file", "_row"), f"{target}/landed", batch_id)
 
-def _store_carry(spark: SparkSession, target: str, batch_id: int, batch: DataFrame,
-                 carried: str | None) -> None:
-    newest = batch.agg(F.max("fetched_at")).first()[0]
-    values = [v for v in (carried, newest.isoformat(sep=" ") if newest else None) if v]
-    write_value(spark, f"{target}/state/batch={batch_id:010d}", max(values) if values else "")
+    run_available(file_stream(spark, source_folder, schema, pattern, files_per_batch), keep,
+                  f"{target}/checkpoint")
+    return read_batches(spark, f"{target}/landed", LANDED_DDL)
 
 
 def stream_late_rows(spark: SparkSession, source_folder: str, schema: str, target: str,
                      pattern: str | None = None, allowed_seconds: int = 3600,
                      files_per_batch: int | None = None) -> DataFrame:
     """Rows whose ``fetched_at`` is more than ``allowed_seconds`` before ``max_before``."""
-    stream = file_stream(spark, source_folder, schema, pattern, files_per_batch)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("id", "fetched_at", "_file", "_row")
-        carried = _carry(spark, target, batch_id) or None
-        rows = with_max_before(batch, carried)
-        lag = F.floor((F.unix_micros("max_before") - F.unix_micros("fetched_at")) / 1_000_000)
-        late = rows.where(late_flag(F.col("max_before"), F.col("fetched_at"), allowed_seconds))
-        write_batch(late.select("id", "fetched_at", "max_before",
-                                lag.cast("bigint").alias("lag_seconds")),
-                    f"{target}/late", batch_id)
-        _store_carry(spark, target, batch_id, batch, carried)
-
-    run_available(stream, handle, f"{target}/checkpoint")
-    return read_batches(spark, f"{target}/late", LATE_ROWS_DDL)
+    rows = with_max_before(_landed(spark, source_folder, schema, target, pattern, files_per_batch))
+    lag = F.floor((F.unix_micros("max_before") - F.unix_micros("fetched_at")) / 1_000_000)
+    return (rows.where(late_flag(F.col("max_before"), F.col("fetched_at"), allowed_seconds))
+            .select("id", "fetched_at", "max_before", lag.cast("bigint").alias("lag_seconds")))
 
 
 def stream_arrival_counts(spark: SparkSession, source_folder: str, schema: str, target: str,
@@ -80,32 +72,11 @@ def stream_arrival_counts(spark: SparkSession, source_folder: str, schema: str,
                           files_per_batch: int | None = None) -> DataFrame:
     """Hourly windows of ``fetched_at``: rows, distinct ids and late rows.
 
-    Every row counts in its window whenever it arrives.  Each batch writes
-    its partial counts and its distinct ``(window, id)`` pairs; the result
-    sums the counts and counts distinct ids over all batches.
+    Every row counts in its window whenever it arrives.
     """
-    stream = file_stream(spark, source_folder, schema, pattern, files_per_batch)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("id", "fetched_at", "_file", "_row")
-        carried = _carry(spark, target, batch_id) or None
-        rows = with_max_before(batch, carried).withColumn(
-            "window_start", utc_hour_start(F.col("fetched_at")))
-        late = late_flag(F.col("max_before"), F.col("fetched_at"), allowed_seconds)
-        counts = rows.groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("rows"), F.count(F.when(late, 1)).alias("late_rows"))
-        write_batch(counts, f"{target}/counts", batch_id)
-        ids = rows.where(F.col("id").isNotNull()).select("window_start", "id").distinct()
-        write_batch(ids, f"{target}/ids", batch_id)
-        _store_carry(spark, target, batch_id, batch, carried)
-
-    run_available(stream, handle, f"{target}/checkpoint")
-    counts = read_batches(spark, f"{target}/counts", ARRIVALS_DDL).groupBy("window_start").agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.sum("late_rows").cast("bigint").alias("late_rows"))
-    ids = read_batches(spark, f"{target}/ids", WINDOW_IDS_DDL).groupBy("window_start").agg(
-        F.countDistinct("id").alias("distinct_ids"))
-    return (counts.join(ids, "window_start", "left")
-            .select("window_start", "rows",
-                    F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids"),
-                    "late_rows"))
+    rows = with_max_before(_landed(spark, source_folder, schema, target, pattern, files_per_batch))
+    late = late_flag(F.col("max_before"), F.col("fetched_at"), allowed_seconds)
+    per_id = (rows.groupBy(utc_hour_start(F.col("fetched_at")).alias("window_start"), "id")
+              .agg(F.count("*").alias("n"), F.count_if(late).alias("late")))
+    return per_id.groupBy("window_start").agg(
+        F.sum("n").alias("rows"), F.count("id").alias("distinct_ids"), F.sum("late").alias("late_rows"))
