@@ -241,29 +241,45 @@ def _across(slot_of, best: bool):
     """Pairs within a block that agree enough and lie in different components.
 
     Rows are sorted by (key, block), the block's own rows before the visiting
-    ones.  A pair that shares several keys is given for the first only; with
-    ``best`` a visiting class gives one pair, with the member that agrees most.
+    ones.  Own rows that ``roam`` are compared with the block as visitors are.
+    A pair that shares several keys is given for the first only; with ``best``
+    such a row gives one pair, with the member that agrees most.
     """
+    def settled(rows):
+        """The block of all own rows, and the pairs among them."""
+        block = _Block([row[:5] for row in rows])
+        return block, [(own, *other) for own, component, marks, finer, raw, slot, roams in rows if roams
+                       for other in block.partners(component, slot, marks, finer, raw, slot_of, best)]
+
+    def table(found):
+        return pa.RecordBatch.from_arrays(
+            [pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int64()),
+             pa.array([x[2] for x in found], pa.bool_())], names=["src", "dst", "sure"])
+
     def run(batches):
         current, rows, block = None, [], None
         for batch in batches:
             columns = [batch.column(c).to_pylist()
-                       for c in ("key", "block", "visits", "slot", "class", "component", "short")]
+                       for c in ("key", "block", "visits", "roams", "slot", "class", "component", "short")]
             values = _values(batch.column("signature")) if batch.num_rows else []
             fine = np.frombuffer(b"".join(batch.column("fine").to_pylist()), np.uint8).reshape(-1, FINE_VALUES)
             found = []
-            for key, number, visits, slot, own, component, raw, marks, finer in zip(*columns, values, fine):
+            for key, number, visits, roams, slot, own, component, raw, marks, finer in zip(*columns, values, fine):
                 if (key, number) != current:
+                    if rows and block is None:
+                        found += settled(rows)[1]
                     current, rows, block = (key, number), [], None
                 if not visits:
-                    rows.append((own, component, marks, finer, raw))
+                    rows.append((own, component, marks, finer, raw, slot, roams))
                 elif rows:
-                    block = block or _Block(rows)
+                    if block is None:
+                        block, among = settled(rows)
+                        found += among
                     found += [(own, *other) for other in
                               block.partners(component, slot, marks, finer, raw, slot_of, best)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int64()),
-                 pa.array([x[2] for x in found], pa.bool_())], names=["src", "dst", "sure"])
+            yield table(found)
+        if rows and block is None:
+            yield table(settled(rows)[1])
     return run
 
 
@@ -306,11 +322,13 @@ def _remaining_pairs(labelled: DataFrame, classes: DataFrame, slot_of, best: boo
                        "open_keys")
     rows = (labelled.join(open_keys, "key")
             .join(classes, "class"))
-    home = rows.select("key", F.pmod(F.xxhash64("class"), "blocks").alias("block"),
-                       F.lit(False).alias("visits"), "slot", "class", "component", "signature", "fine", "short")
-    visits = (rows.where("component != largest")
-              .select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-                      F.lit(True).alias("visits"), "slot", "class", "component", "signature", "fine", "short"))
+    kept = ["slot", "class", "component", "signature", "fine", "short"]
+    own_block, roams = F.pmod(F.xxhash64("class"), "blocks"), F.col("component") != F.col("largest")
+    home = rows.select("key", own_block.alias("block"), F.lit(False).alias("visits"), roams.alias("roams"), *kept)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda block: block != own_block)
+    visits = (rows.where(roams & (F.col("blocks") > 1))
+              .select("key", F.explode(others).alias("block"), F.lit(True).alias("visits"),
+                      F.lit(True).alias("roams"), *kept))
     return (home.unionByName(visits).repartition("key", "block")
             .sortWithinPartitions("key", "block", "visits")
             .mapInArrow(_across(slot_of, best), "src long, dst long, sure boolean")
