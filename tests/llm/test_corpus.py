@@ -114,6 +114,24 @@ def test_repeated_paragraphs(spark, nothing):
     assert repeated_passages.repeated_paragraphs(nothing).count() == 0
 
 
+def test_repeats_are_found_whatever_lines_they_are_in(spark):
+    pick = random.Random(4)
+    passage = prose(pick, 50).split()
+    lines = "\n".join(" ".join(passage[k:k + 10]) for k in range(0, 50, 10))
+    changed = f"{' '.join(passage[:25])}\n{' '.join([*passage[25:35], 'other', *passage[36:]])}"
+    before, after = prose(pick, 150), prose(pick, 150)
+    docs = spark.createDataFrame(
+        [(1, f"{prose(pick, 7)}\n{lines}\n{prose(pick, 9)}"), (2, f"{prose(pick, 30)}\n{lines}"),
+         (3, f"{before} {' '.join(passage)} {after}"), (4, f"{prose(pick, 12)}\n{changed}"),
+         (5, prose(pick, 300))], "doc_id long, text string")
+    found = repeated_passages.repeated_paragraphs(docs).collect()
+    assert {r.doc_id for r in found} == {1, 2, 3, 4}
+    assert {r.doc_id for r in found if not r.removed} == {1}
+    left = {r.doc_id: r.text for r in repeated_passages.drop_repeated_paragraphs(docs).collect()}
+    assert len(left[1].split()) == 66 and len(left[2].split()) <= 40
+    assert left[3].startswith(before) and left[3].endswith(after) and len(left[3].split()) <= 310
+
+
 def test_byte_pairs_equal_repeated_merging_and_decode_back():
     known = byte_pairs._codec(byte_pairs.read_ranks())
     pick = random.Random(3)
