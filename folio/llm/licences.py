@@ -4,12 +4,14 @@ A multinomial logistic regression over hashed word pairs and triples tells
 licence families apart, with one class for paragraphs without a notice and
 one for licences it doesn't know.  It is trained on notices written in
 several ways and set into prose, and its temperature is tuned on notices
-kept back.  A prediction counts only if a template of that family is found
-in the paragraph nearly word for word.
+kept back.  A family counts only if the paragraph names the licence, with its
+version where families differ by it, or holds a template of that family
+nearly word for word.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,13 +49,48 @@ TEMPLATES = {
                  "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "cc0": ["released under CC0 1.0", "dedicated to the public domain under CC0"],
 }
+#: Standard notices and headings, as the licences' own texts give them.
+STANDARD = {
+    "apache-2.0": ["Apache License", "Apache License Version 2.0, January 2004", "available under the Apache License 2.0",
+                   "you may not use this file except in compliance with the License"],
+    "mit": ["MIT License", "The MIT License (MIT)", "available under the MIT license", "distributed under the MIT license"],
+    "bsd": ["BSD 3-Clause License", "BSD 2-Clause License", "available under the BSD license"],
+    "lgpl": ["GNU Lesser General Public License", "under the terms of the GNU Lesser General Public License as published "
+             "by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version"],
+    "agpl": ["GNU Affero General Public License", "under the terms of the GNU Affero General Public License as published "
+             "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
+    "mpl-2.0": ["Mozilla Public License Version 2.0", "available under the Mozilla Public License 2.0"],
+    "cc-by": ["Creative Commons Attribution 4.0 International", "available under CC BY 4.0"],
+    "cc-by-sa": ["Creative Commons Attribution-ShareAlike 4.0 International", "available under CC BY-SA 4.0"],
+    "cc-by-nc": ["Creative Commons Attribution-NonCommercial 4.0 International", "available under CC BY-NC 4.0"],
+    "cc0": ["CC0 1.0 Universal", "Creative Commons Zero"],
+    **{f"gpl-{n}.0": [f"GNU General Public License version {n}", f"available under the GNU GPL v{n}",
+                      "under the terms of the GNU General Public License as published by the Free Software "
+                      f"Foundation, either version {n} of the License, or (at your option) any later version"]
+       for n in (2, 3)},
+}
+#: How a text names each licence, in lower case with single blanks.
+NAMES = {family: re.compile(name) for family, name in {
+    "apache-2.0": r"\bapache(?: software)?(?: licen[sc]e)?,?[- ]*(?:version |v\.? ?)?2(?:\.0)?\b",
+    "mit": r"\bmit[- ]licen[sc]e|\blicen[sc]e(?:-identifier)?: ?mit\b|\bunder (?:the )?mit\b",
+    "bsd": r"\bbsd\b",
+    **{f"gpl-{n}.0": rf"\bgnu (?:general public licen[sc]e|gpl)\b[^0-9]{{0,90}}\b(?:version |v\.? ?){n}\b"
+                     rf"|(?<!\w)gpl[- ]?(?:version |v\.? ?)?{n}\b" for n in (2, 3)},
+    "lgpl": r"\blgpl|\bgnu (?:lesser|library) general public licen[sc]e",
+    "agpl": r"\bagpl|\baffero general public licen[sc]e",
+    "mpl-2.0": r"\bmozilla public licen[sc]e[^0-9]{0,12}2\b|\bmpl[- ]?(?:v\.? ?)?2\b",
+    "cc-by": r"\bcc[- ]by\b(?![- ](?:sa|nc|nd)\b)|\bcreative commons attribution\b(?![- ]*(?:share|non|no))",
+    "cc-by-sa": r"\bcc[- ]by[- ]sa\b|\bcreative commons attribution[- ]*share-?alike",
+    "cc-by-nc": r"\bcc[- ]by[- ]nc\b|\bcreative commons attribution[- ]*non-?commercial",
+    "cc0": r"\bcc0\b|\bcreative commons zero\b",
+}.items()}
 #: Talk of licences that names no family above.
 OTHERS = ["licensed under the terms of our own license", "released under a proprietary license", "a driver's license",
           "subject to the license agreement", "All rights reserved", "licensed under the Example Public License",
           "this work is licensed under a private agreement", "the license fee", "under the terms of the contract"]
 NONE, UNKNOWN = "none", "unknown"
 SIZES = (2, 3)
-#: Share of a template's word pairs that must be in the paragraph.
+#: Share of a template's word pairs that must be in a paragraph that names no licence.
 LEAST_TEMPLATE = 0.8
 
 
@@ -67,6 +104,13 @@ class LicenceModel:
     templates: list[tuple[str, np.ndarray]]
 
 
+def named_families(line: str, following: str = "") -> list[str]:
+    """Families that ``line`` names; a name that begins there may end in the ``following`` line."""
+    line, following = (" ".join(text.lower().split()) for text in (line, following))
+    found = {family: name.search(f"{line} {following}") for family, name in NAMES.items()}
+    return [family for family, match in found.items() if match and match.start() < len(line)]
+
+
 def paragraph_features(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the word pairs and triples of all lines, and the line of each."""
     raw, bounds = text_bytes(pa.array(lines, pa.string()))
@@ -98,7 +142,8 @@ def fit(prose: list[str], rounds: int = 400) -> LicenceModel:
     names = [NONE, UNKNOWN, *TEMPLATES]
     prose = [p for p in prose if "licen" not in p.lower()] or ["plain words of no notice"]
     lines, labels = [], []
-    notices = [(text, UNKNOWN) for text in OTHERS] + [(t, f) for f, ts in TEMPLATES.items() for t in ts]
+    notices = [(text, UNKNOWN) for text in OTHERS] + [
+        (t, f) for templates in (TEMPLATES, STANDARD) for f, ts in templates.items() for t in ts]
     for text, family in notices:
         for turn in range(12):
             before, after = (prose[pick.integers(len(prose))] for _ in range(2))
@@ -145,11 +190,16 @@ def _scan(model: LicenceModel):
             best = chances.argmax(axis=1) if len(some) else np.zeros(0, int)
             rows = []
             for k in np.flatnonzero(best > 0):
-                family, own = model.names[best[k]], model.features[pairs[place == k, 1]]
+                at_line, choice = int(some[k]), int(best[k])
+                same_text = at_line + 1 < len(lines) and owner[at_line + 1] == owner[at_line]
+                named = [model.names.index(f) for f in
+                         named_families(lines[at_line], lines[at_line + 1] if same_text else "")]
+                choice = max(named, key=lambda c: chances[k, c], default=choice)
+                family, own = model.names[choice], model.features[pairs[place == k, 1]]
                 agreement = max((np.isin(t, own).mean() for f, t in model.templates if f == family), default=0.0)
-                if family != UNKNOWN and agreement < LEAST_TEMPLATE:
+                if family != UNKNOWN and not named and agreement < LEAST_TEMPLATE:
                     family = UNKNOWN
-                rows.append((int(some[k]), family, float(chances[k, best[k]]), float(agreement)))
+                rows.append((at_line, family, float(chances[k, choice]), float(agreement)))
             source = pa.array([owner[r[0]] for r in rows], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(source), pa.array([number[r[0]] for r in rows], pa.int32()),

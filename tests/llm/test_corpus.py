@@ -223,6 +223,19 @@ def test_licences(spark):
         (1, 1, "mit"), (5, 0, "gpl-3.0")}
 
 
+def test_standard_licence_notices(spark):
+    model = licences.fit(["some plain words of prose", "another line about the weather"])
+    terms = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+             "as published by{}the Free Software Foundation, either version {} of the License, or any later version.")
+    notices = {"gpl-3.0": terms.format("General Public License", " ", 3), "gpl-2.0": terms.format(
+        "General Public License", "\n", 2), "lgpl": terms.format("Lesser General Public License", " ", 3),
+        "agpl": terms.format("Affero General Public License", " ", 3), "mit": "MIT License",
+        "apache-2.0": "Apache License\nVersion 2.0, January 2004", "bsd": "This code is available under the BSD license."}
+    docs = spark.createDataFrame([*notices.items(), ("none", "The weather is fine.")], "doc_id string, text string")
+    found = {r.doc_id: r.family for r in licences.scan_licences(docs, model).where("line = 0").collect()}
+    assert found == {family: family for family in notices}
+
+
 def test_main_text_of_odd_pages(spark):
     page = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='cookie-notice'>ok?</div>"
             "<article><h1>Head &amp; more</h1><p>one<br>two<p>three <b>bold</b></article>"
