@@ -1,11 +1,9 @@
-"""Main text of web pages by wrappers inferred from pages of the same host.
-
-Pages of one host come from one template.  Their token streams are aligned
-one after the other into a wrapper, a regular expression without unions:
-elements that follow each other under one parent become repeated groups,
-elements that only some pages have become optional groups, and texts that
-differ become slots while equal ones stay fixed.  The slots that hold the
-article are then read from every page of the host.
+"""Main text of web pages, by their article elements or by what pages of a host share.
+
+A page with an ``article`` or ``main`` element has its text there.  On other
+pages, texts that a sample of the host's pages repeats in the same place are
+fixed parts of the template, and the rest outside menus and the like is the
+main text.
 """
 
 from __future__ import annotations
