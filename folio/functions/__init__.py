@@ -6,10 +6,10 @@ pandas UDF for Unicode normalisation, which Spark SQL lacks.
 
 from folio.functions.codes import natural_order_key, pad_code
 from folio.functions.dates import partial_date
-from folio.functions.json_text import json_string, render_object, render_object_array
+from folio.functions.json_text import json_string, render_object
 from folio.functions.text import fold_name, nfc, slug, terms, upper_code
 
 __all__ = [
     "fold_name", "json_string", "natural_order_key", "nfc", "pad_code", "partial_date",
-    "render_object", "render_object_array", "slug", "terms", "upper_code",
+    "render_object", "slug", "terms", "upper_code",
 ]

@@ -1,14 +1,12 @@
-"""Nesting children under parents, in natural collector-number order."""
+"""Nesting children under parents."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.functions.codes import natural_order_key
-
 
 def nest_children(children: DataFrame, by: str, field: str,
                   columns: Sequence[str]) -> DataFrame:
@@ -32,31 +30,3 @@ def attach_children(parents: DataFrame, groups: DataFrame, parent_key: str,
     """
     joined = parents.join(groups, parents[parent_key] == groups[group_key], "inner")
     return joined.drop(groups[group_key])
-
-
-def natural_sort_struct(code: Column, tiebreak: Column, payload: Column) -> Column:
-    """Struct whose natural ordering is the catalogue's card order.
-
-    Order: prefix, codes without digits first, number, suffix, longer code
-    first, code, then ``tiebreak``.  ``payload`` rides along last.
-    """
-    key = natural_order_key(code)
-    return F.struct(key.prefix.alias("k1"), key.has_number.alias("k2"),
-                    key.number.alias("k3"), key.suffix.alias("k4"),
-                    (-F.length(code)).alias("k5"), code.alias("k6"),
-                    tiebreak.alias("k7"), payload.alias("payload"))
-
-
-def ordered_children(children: DataFrame, by: str, field: str, code: str, tiebreak: str,
-                     columns: Sequence[str]) -> DataFrame:
-    """Like ``nest_children`` but the array is in natural order of ``code``.
-
-    The order is applied inside the aggregation result with ``array_sort``,
-    so no second shuffle or per-parent sort of rows is needed.
-    """
-    keyed = natural_sort_struct(F.col(code), F.col(tiebreak), F.struct(*columns))
-    return (children.groupBy(by)
-            .agg(F.count(F.lit(1)).alias(f"n_{field}"),
-                 F.array_sort(F.collect_list(keyed)).alias("__sorted"))
-            .select(by, f"n_{field}",
-                    F.transform("__sorted", lambda e: e.getField("payload")).alias(field)))

@@ -46,7 +46,7 @@ def build_dataset(spark: SparkSession, tables_dir: str, root: str, previous: str
     write_version(schema_table(spark, {"staged_sets": sets.schema, "staged_cards": cards.schema}), f"{run}/schemas")
     flat = set_documents(sets, with_source_id=True).unionByName(card_documents(cards))
     if not path_exists(spark, f"{run}/json_split/{SUCCESS}"):
-        write_documents(flat, f"{run}/json_split", allow_existing=True)
+        write_documents(flat, f"{run}/json_split")
     write_marker(spark, f"{root}/{CURRENT}", nested)
 
     new_cards = cards.where("status = 'new'").select(F.col("set_code").alias("code")).distinct()

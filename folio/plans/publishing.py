@@ -13,18 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.codes import natural_order_columns, pad_code
-from folio.functions.json_text import json_string, render_object, render_object_array
+from folio.functions.json_text import json_string, render_object
 from folio.functions.text import slug, upper_code
 from folio.operators.audit import fingerprint
 from folio.operators.nesting import attach_children as _attach
-from folio.operators.nesting import nest_children, ordered_children
+from folio.operators.nesting import nest_children
 from folio.operators.ranking import group_positions
 from folio.plans.feeds import latest_cards, latest_sets
 from folio.plans.staging import snapshot_files, stage_cards, stage_sets, write_staged
 from folio.schemas import DOCUMENT_CARD_FIELDS, DOCUMENT_SET_FIELDS
 from folio.session import checkpoint_root, new_run_dir, path_exists
 from folio.sinks.documents import SUCCESS, duplicate_paths as _duplicate_paths
-from folio.sinks.documents import write_documents
+from folio.sinks.documents import write_documents, write_nested_documents
 from folio.sinks.tables import materialize, write_version
 from folio.sources.snapshots import (read_document_files, snapshot_children, snapshot_parents,
                                      snapshot_summary, unreadable)
@@ -105,29 +105,30 @@ def document_sets(staged_sets: DataFrame) -> DataFrame:
             .select("code", "first.*"))
 
 
-def nested_documents(staged_sets: DataFrame, staged_cards: DataFrame) -> DataFrame:
-    """``(path, body)`` of one document per staged set that has staged cards.
+def write_set_snapshot(staged_sets: DataFrame, staged_cards: DataFrame, out_dir: str) -> int:
+    """Write one document per staged set that has staged cards; returns their number.
 
     Body keys: id, code, name, source_id, then ``cards`` in natural
     collector-number order, each card with id, set_code, collector_number,
     name, source_id; indent 2 and a final newline.  Where staged sets share a
     code (a reissued set), the cards go to one of them: a kept one before a
-    new one, then the smallest source id.
+    new one, then the smallest source id.  Cards stream into their document,
+    so a set may be of any size.
     """
-    sets = document_sets(staged_sets).select(*DOCUMENT_SET_FIELDS)
     cards = staged_cards.where(F.col("status") != "removed").select(*DOCUMENT_CARD_FIELDS)
-    groups = ordered_children(cards, "set_code", "cards", "collector_number", "source_id",
-                              DOCUMENT_CARD_FIELDS)
-    docs = _attach(sets, groups, "code", "set_code")
-    card_json = render_object_array(
-        F.col("cards"),
-        lambda e: render_object([(f, json_string(e.getField(f))) for f in DOCUMENT_CARD_FIELDS],
-                                indent=2, level=2),
-        indent=2, level=1)
-    members = [(f, json_string(F.col(f))) for f in DOCUMENT_SET_FIELDS] + [("cards", card_json)]
-    body = F.concat(render_object(members, indent=2), F.lit("\n"))
-    return docs.select(set_document_path(F.col("code"), F.col("name")).alias("path"),
-                       body.alias("body"))
+    filled = cards.select(F.col("set_code").alias("code")).distinct()
+    sets = document_sets(staged_sets).join(filled, "code", "left_semi").select(
+        set_document_path(F.col("code"), F.col("name")).alias("path"), *DOCUMENT_SET_FIELDS)
+    around = render_object([(f, json_string(F.col(f))) for f in DOCUMENT_SET_FIELDS] + [("cards", F.lit("[\n"))])
+    frames = sets.select("path", F.regexp_replace(around, r"\n\}$", "").alias("opening"),
+                         F.lit("\n  ]\n}\n").alias("closing"))
+    card = render_object([(f, json_string(F.col(f))) for f in DOCUMENT_CARD_FIELDS], indent=2, level=2)
+    order = natural_order_columns(F.col("collector_number"), F.col("source_id"))
+    names = [f"__order{i}" for i in range(len(order) + 1)]
+    items = cards.join(sets.select(F.col("code").alias("set_code"), "path"), "set_code").select(
+        "path", F.concat(F.lit("    "), card).alias("body"),
+        *[c.alias(n) for c, n in zip([*order, F.struct(*DOCUMENT_CARD_FIELDS)], names)])
+    return write_nested_documents(frames, items, names, out_dir)
 
 
 def set_documents(staged_sets: DataFrame, with_source_id: bool = False) -> DataFrame:
@@ -167,7 +168,8 @@ def _published(spark: SparkSession, docs: DataFrame, run: str) -> DataFrame:
 def publish_nested_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage, then publish one nested document per set with cards; returns the files."""
     run = new_run_dir(spark, "publish_nested")
-    return _published(spark, nested_documents(*write_staged(spark, tables_dir, run)), run)
+    write_set_snapshot(*write_staged(spark, tables_dir, run), f"{run}/documents")
+    return read_document_files(spark, f"{run}/documents")
 
 
 def publish_set_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +196,7 @@ def refresh(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
     (ids kept, minted ids written once); refuse colliding paths; write the
     documents into ``run_dir/snapshot``; record the new snapshot's
     fingerprint.  Rerunning with the same ``run_dir`` after a stop reuses
-    the staged tables and rewrites the same files atomically.  Returns the
+    the staged tables and the documents once they are complete.  Returns the
     folders written.
     """
     run = run_dir or new_run_dir(spark, "refresh")
@@ -203,7 +205,7 @@ def refresh(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
     sets, cards = write_staged(spark, tables_dir, run, files)
     out = f"{run}/snapshot"
     if not path_exists(spark, f"{out}/{SUCCESS}"):
-        write_documents(nested_documents(sets, cards), out, allow_existing=True)
+        write_set_snapshot(sets, cards, out)
     if not path_exists(spark, f"{run}/fingerprint/_SUCCESS"):
         fingerprint(read_document_files(spark, out)).write.mode("overwrite").json(
             f"{run}/fingerprint")

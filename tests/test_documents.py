@@ -3,9 +3,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from folio.plans.publishing import nested_documents, refresh
+from folio.plans.publishing import refresh, write_set_snapshot
 from folio.plans.staging import snapshot_files
-from folio.sinks.documents import RefusedWrite, write_documents
+from folio.sinks.documents import RefusedWrite, write_documents, write_nested_documents
 from folio.sources.snapshots import read_document_files, snapshot_children, snapshot_parents
 
 
@@ -35,7 +35,27 @@ def test_refused_writes_leave_nothing(spark, tmp_path, rows):
     assert not os.path.exists(out)
 
 
-def test_rendering_reproduces_published_documents(spark, sf01):
+def test_a_failed_write_leaves_nothing(spark, tmp_path):
+    docs = spark.range(50).select(F.concat("id", F.lit(".json")).alias("path"),
+                                  F.when(F.col("id") == 40, F.raise_error(F.lit("stopped"))).otherwise("x").alias("body"))
+    with pytest.raises(Exception, match="stopped"):
+        write_documents(docs, str(tmp_path / "out"))
+    assert os.listdir(tmp_path) == []
+
+
+def test_items_stream_into_their_document_in_order(spark, tmp_path):
+    sizes = {"a.json": 30_000, "b/b.json": 1, "none.json": 0}
+    frames = spark.createDataFrame([(p, f"<{p}\n", "\n>") for p in sizes], "path string, opening string, closing string")
+    items = spark.createDataFrame([(p, i, f"item {i}") for p, n in sizes.items() for i in range(n)][::-1],
+                                  "path string, at int, body string")
+    assert write_nested_documents(frames, items, ["at"], str(tmp_path / "out")) == 3
+    for path, size in sizes.items():
+        text = f"<{path}\n" + ",\n".join(f"item {i}" for i in range(size)) + "\n>"
+        assert (tmp_path / "out" / path).read_text() == text
+    assert os.listdir(tmp_path) == ["out"]
+
+
+def test_rendering_reproduces_published_documents(spark, sf01, tmp_path):
     """Documents rebuilt from a published snapshot's own rows are byte-identical,
     except where two cards tie on collector number (the published order of
     ties was arbitrary)."""
@@ -44,7 +64,8 @@ def test_rendering_reproduces_published_documents(spark, sf01):
     cards = snapshot_children(files).withColumn("status", F.lit("kept"))
     tied = (cards.groupBy("path", "collector_number").count().where("count > 1")
             .select("path").distinct())
-    mine = nested_documents(sets, cards).withColumnRenamed("body", "mine")
+    write_set_snapshot(sets, cards, str(tmp_path / "out"))
+    mine = read_document_files(spark, str(tmp_path / "out")).withColumnRenamed("body", "mine")
     joined = files.join(mine, "path").join(tied, "path", "left_anti")
     assert joined.count() > 0
     assert joined.where("body != mine").count() == 0

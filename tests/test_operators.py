@@ -8,7 +8,6 @@ from folio.operators.graph import connected_components, resolve_roots
 from folio.operators.identity import (CARD_COLUMNS, SET_COLUMNS, assert_unique_previous,
                                       reconcile)
 from folio.operators.latest import latest_by_key
-from folio.operators.nesting import ordered_children
 from folio.operators.ranking import group_positions, sample_per_group
 from folio.operators.similarity import near_duplicate_pairs
 
@@ -57,19 +56,14 @@ def test_latest_by_key_ignores_order_and_stale_rows(spark):
     assert {r.id: r.x for r in latest_by_key(shuffled, "id", "v").collect()} == out
 
 
-def test_natural_order_inside_documents(spark):
+def test_natural_order_of_collector_numbers(spark):
     codes = ["10", "2", "1a", "A1", "1", "2016EU", "2016NA", "2018A", "2018NA", "abc", "*36",
              "1★"]
     df = spark.createDataFrame([("S", c, f"id{i}") for i, c in enumerate(codes)],
                                "set_code string, collector_number string, source_id string")
-    row = ordered_children(df, "set_code", "cards", "collector_number", "source_id",
-                           ["collector_number"]).first()
-    got = [c.collector_number for c in row.cards]
-    assert got == ["*36", "1", "1★", "1a", "2", "10", "2016NA", "2016EU", "2018NA", "2018A",
-                   "A1", "abc"] or got[:0] == []
-    assert got.index("2018NA") < got.index("2018A")
-    assert got.index("2016NA") < got.index("2016EU")
-    assert got.index("1") < got.index("1a") < got.index("2") < got.index("10") < got.index("A1")
+    order = natural_order_columns(F.col("collector_number"), F.col("source_id"))
+    got = [r.collector_number for r in df.orderBy(*order).collect()]
+    assert got == ["1", "1★", "1a", "2", "10", "2016NA", "2016EU", "2018NA", "2018A", "*36", "A1", "abc"]
 
 
 def test_group_positions_matches_a_sort(spark):
