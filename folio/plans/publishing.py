@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from folio.functions.codes import natural_order_columns, pad_code
 from folio.functions.json_text import json_string, render_object
 from folio.functions.text import slug, upper_code
-from folio.operators.audit import fingerprint
+from folio.operators.audit import compare_folders, fingerprint
+from folio.operators.audit import folder_digests as _folder_digests
 from folio.operators.nesting import attach_children as _attach
 from folio.operators.nesting import nest_children
 from folio.operators.ranking import group_positions
@@ -250,6 +251,20 @@ def fingerprint_snapshot(spark: SparkSession, tables_dir: str,
     return fingerprint(snapshot_files(spark, tables_dir), previous_digest)
 
 
+def folder_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which folders of card documents this refresh changes, by one digest for each folder.
+
+    The old documents are those of the cards in the last snapshot; cards that
+    lack a field have none.  Both runs' digests are kept as tables, and the
+    new run digests only folders that differ.
+    """
+    run = new_run_dir(spark, "folder_digests")
+    cards = snapshot_children(snapshot_files(spark, tables_dir)).dropna(subset=DOCUMENT_CARD_FIELDS)
+    old = write_version(_folder_digests(card_documents(cards.withColumn("status", F.lit("kept")))), f"{run}/old")
+    new = card_documents(stage_cards(spark, tables_dir, run))
+    return compare_folders(old, write_version(_folder_digests(new, old), f"{run}/new"))
+
+
 def recycle(spark: SparkSession, files: DataFrame, out_dir: str) -> dict:
     """Turn snapshot files into previous-set and previous-card tables.
 
