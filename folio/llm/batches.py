@@ -25,3 +25,9 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str,
             stop = max(int(np.searchsorted(ends, base + limit, side="right")), start + 1)
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def array_pieces(arrays: Iterable[pa.Array], limit: int = PIECE_BYTES) -> Iterator[pa.Array]:
+    """Slices of the arrays with about ``limit`` bytes each, one value at least."""
+    for batch in pieces((pa.record_batch([array], names=["value"]) for array in arrays), "value", limit):
+        yield batch.column(0)

@@ -10,6 +10,7 @@ to a document's score and point to the offending places.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.batches import pieces
+from folio.llm.batches import array_pieces, pieces
 from folio.llm.near_duplicates import signature
 from folio.llm.words import (SIGNS, hash_spans, positions, shingle_hashes, text_bytes, word_hashes,
                              word_spans)
@@ -232,13 +233,17 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED_ROWS) ->
                sorted({t for t, m in zip(texts, marks) if not m and t}))
 
 
+def _document_score(total: np.ndarray, model: ToxicModel) -> np.ndarray:
+    return 1 / (1 + np.exp(-(model.scale[0] + model.scale[1] * np.log1p(total))))
+
+
 def _scored(model: ToxicModel, text_column: str):
     def run(batches):
         for batch in pieces(batches, text_column, 4 << 20):
             found = token_features(batch.column(text_column))
             total, active, chance = evidence(found, model)
             starts, ends, _, bounds, raw, text_bounds = found
-            score = 1 / (1 + np.exp(-(model.scale[0] + model.scale[1] * np.log1p(total))))
+            score = _document_score(total, model)
             marked = chance >= 0.5
             active, chance = active[marked], chance[marked]
             letters = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)]) if len(active) else None
@@ -267,6 +272,25 @@ def score_toxicity(docs: DataFrame, model: ToxicModel, text_column: str = "text"
                            "toxic_spans array<struct<start: int, end: int, chance: double>>")
 
 
+def toxicity_of(text: Column, model: ToxicModel) -> Column:
+    """Toxicity (0 to 1) of a text column; only the text goes to Python and only the score comes back.
+
+    A NULL or empty text has the lowest score.
+    """
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for some in array_pieces(texts, 1 << 20):
+            yield pa.array(_document_score(evidence(token_features(some), model)[0], model))
+
+    return score(text)
+
+
+def drop_toxic_documents(docs: DataFrame, model: ToxicModel, text_column: str = "text") -> DataFrame:
+    """Rows of ``docs`` whose text scores below 0.5, with all their columns as they were."""
+    ship_package(docs.sparkSession)
+    return docs.where(toxicity_of(F.col(text_column), model) < 0.5)
+
+
 def held_out(doc_id: str) -> Column:
     """Whether a document is kept for measuring and never learned from: one in five."""
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
