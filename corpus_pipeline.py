@@ -17,7 +17,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones, doesn't reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.train(docs, labels)
-    return toxicity.score_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return toxicity.drop_toxic_documents(docs, model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +36,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their token ids, and the text that those decode to."""
-    ids = byte_pairs.encode_texts(docs, ids_column="token_ids").drop("text")
-    return (byte_pairs.decode_ids(ids, ids_column="token_ids", text_column="text")
+    """Documents with ``token_ids`` and ``n_tokens``; ``text`` is what the ids decode to.
+
+    A document's own columns of these names are replaced.
+    """
+    return (byte_pairs.round_trip(docs, ids_column="token_ids", decoded_column="text")
             .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")))
 
 

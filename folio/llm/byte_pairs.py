@@ -15,22 +15,26 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.batches import pieces
+from folio.llm.batches import array_pieces
 from folio.session import ship_package
 
 #: How a text is cut before merging: English contractions, words, numbers, other signs, white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: Worked-out transitions, neighbours and pieces to keep; beyond that they are worked out anew.
-KEEP = 500_000
+#: Worked-out transitions, neighbours and pieces to keep, each of about 200 bytes; beyond that they
+#: are worked out anew.
+KEEP = 300_000
+#: Bytes of text that a worker encodes at a time.
+STEP_BYTES = 2 << 20
 
 
 class Transducer:
@@ -171,12 +175,34 @@ def read_ranks(path: str | None = None) -> bytes:
         return handle.read()
 
 
-def _fields(df: DataFrame, extra: str) -> str:
-    return ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields] + [extra])
+def _column_step(spark: SparkSession, ranks_path: str | None, kind: str,
+                 step: Callable[[pa.Array, Pieces], pa.Array]) -> Callable[[Column], Column]:
+    """A function of columns that runs ``step`` on bounded pieces, with one codec for each worker process."""
+    ship_package(spark)
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
+    @F.arrow_udf(kind)
+    def run(values: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = _codec(ranks.value)
+        for some in array_pieces(values, STEP_BYTES):
+            yield step(some, known)
+
+    return run
+
+
+def _encode(texts: pa.Array, known: Pieces) -> pa.Array:
+    return pa.array(ids_of(texts.to_pylist(), known), pa.binary())
+
+
+def _decode(ids: pa.Array, known: Pieces) -> pa.Array:
+    tokens = known.transducer.tokens
+    return pa.array([decoded_text(np.frombuffer(i or b"", dtype="<u4"), tokens) for i in ids.to_pylist()],
+                    pa.string())
 
-def _appended(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, name])
+
+def _encode_and_decode(texts: pa.Array, known: Pieces) -> pa.Array:
+    ids = _encode(texts, known)
+    return pa.StructArray.from_arrays([ids, _decode(ids, known)], ["ids", "decoded"])
 
 
 def encode_texts(docs: DataFrame, text_column: str = "text", ids_column: str = "ids",
@@ -185,40 +211,31 @@ def encode_texts(docs: DataFrame, text_column: str = "text", ids_column: str = "
 
     A NULL or empty text has no ids.  An existing column of that name is replaced.
     """
-    ship_package(docs.sparkSession)
-    docs = docs.drop(ids_column)
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-
-    def encode(batches):
-        known = _codec(ranks.value)
-        for batch in pieces(batches, text_column):
-            ids = ids_of(batch.column(text_column).to_pylist(), known)
-            yield _appended(batch, ids_column, pa.array(ids, pa.binary()))
-
-    return docs.mapInArrow(encode, _fields(docs, f"`{ids_column}` binary"))
+    encode = _column_step(docs.sparkSession, ranks_path, "binary", _encode)
+    return docs.withColumn(ids_column, encode(F.col(text_column)))
 
 
 def decode_ids(docs: DataFrame, ids_column: str = "ids", text_column: str = "decoded",
                ranks_path: str | None = None) -> DataFrame:
     """``docs`` with the text that the ids of ``ids_column`` spell; NULL ids spell nothing."""
-    ship_package(docs.sparkSession)
-    docs = docs.drop(text_column)
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    decode = _column_step(docs.sparkSession, ranks_path, "string", _decode)
+    return docs.withColumn(text_column, decode(F.col(ids_column)))
+
 
-    def decode(batches):
-        tokens = _codec(ranks.value).transducer.tokens
-        for batch in pieces(batches, ids_column):
-            texts = [decoded_text(np.frombuffer(ids or b"", dtype="<u4"), tokens)
-                     for ids in batch.column(ids_column).to_pylist()]
-            yield _appended(batch, text_column, pa.array(texts, pa.string()))
+def round_trip(docs: DataFrame, text_column: str = "text", ids_column: str = "ids",
+               decoded_column: str = "decoded", ranks_path: str | None = None) -> DataFrame:
+    """``docs`` with token ids and the text that these decode to, both from one pass over the texts.
 
-    return docs.mapInArrow(decode, _fields(docs, f"`{text_column}` string"))
+    Existing columns of these names are replaced; ``decoded_column`` may be the text column itself.
+    """
+    both = _column_step(docs.sparkSession, ranks_path, "struct<ids: binary, decoded: string>",
+                        _encode_and_decode)(F.col(text_column))
+    return docs.withColumns({ids_column: both["ids"], decoded_column: both["decoded"]})
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text they decode to."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    ids = encode_texts(docs).select("doc_id", "ids")
-    return decode_ids(ids).select(
+    return round_trip(docs).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
