@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ LENGTH = 2048
 BATCH_SEQUENCES = 256
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a worker keeps; the first it meets, so all frequent ones.
-KEEP = 400_000
+#: Words whose ids a worker process keeps, of at most ``LONGEST`` letters; the first it meets, so all
+#: frequent ones.
+KEEP, LONGEST = 400_000, 64
 FILE_FIELDS = "path string, part int, tokens long"
 
 
@@ -49,12 +51,13 @@ class WordIds(dict):
         return self.others[word]
 
     def learn(self, words: set[str]) -> None:
-        """Work out new words; once ``KEEP`` are known, others last for one call only."""
+        """Work out new words; long ones, and all once ``KEEP`` are known, last for one call only."""
         new, self.others = [w for w in words if w not in self], {}
         for at in range(0, len(new), 5000):
             some = new[at:at + 5000]
-            target = self if len(self) < KEEP else self.others
+            room = len(self) < KEEP
             for encoding, word in zip(self.tokenizer.encode_batch_fast(some, add_special_tokens=False), some):
+                target = self if room and len(word) <= LONGEST else self.others
                 target[word] = np.array(encoding.ids, dtype=self.kind).tobytes()
 
     def of(self, texts: list[str | None], end: bytes) -> list[bytes]:
@@ -63,6 +66,12 @@ class WordIds(dict):
         return [b"".join(map(self.__getitem__, words)) + end for words in cut]
 
 
+@lru_cache(maxsize=2)
+def _word_ids(tokenizer_json: str, kind: str) -> WordIds:
+    """One for each worker process, so that its later tasks know the words of earlier ones."""
+    return WordIds(tokenizer_json, kind)
+
+
 def _schema(kind: str, length: int) -> pa.Schema:
     starts = pa.list_(pa.struct([("doc_id", pa.int64()), ("at", pa.int32())]))
     return pa.schema([("tokens", pa.list_(pa.from_numpy_dtype(np.dtype(kind)), length)),
@@ -149,7 +158,7 @@ def _file_writer(folder: str, tokenizer, kind: str, end_id: int, length: int):
         store, base = arrow_filesystem(folder)
         store.create_dir(base, recursive=True)
         part, name = context.partitionId(), f"part-{context.partitionId():05d}-{uuid.uuid4().hex}.arrow"
-        known, end = WordIds(tokenizer.value, kind), np.array([end_id], dtype=kind).tobytes()
+        known, end = _word_ids(tokenizer.value, kind), np.array([end_id], dtype=kind).tobytes()
         writer = None
         for batch in pieces(batches, "text", 2 << 20):
             if writer is None:
