@@ -98,6 +98,36 @@ def _bands(docs: DataFrame, bands: int, rows: int) -> DataFrame:
         .alias("band", "bucket"))
 
 
+def best_matches(left: DataFrame, right: DataFrame, threshold: float = 0.5, bands: int = 25,
+                 rows: int = 3) -> DataFrame:
+    """For each term set of ``left(terms)`` the most similar one of ``right(terms, label)``.
+
+    Returns ``(terms, label, jaccard)`` for sets whose best exact Jaccard
+    reaches ``threshold``; of equally similar sets the smallest label counts.
+    Terms must be distinct and sorted.  Recall is that of ``similar_across``.
+
+    Each distinct set is compared once, sets that occur on both sides not at
+    all.  Candidates are scored where their bands meet and reduced to one row
+    for each set before any shuffle, so that they are never stored.
+    """
+    # Few bytes, much work: a fixed number of partitions keeps them from being merged into one task.
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    labels = right.repartition(parts, "terms").groupBy("terms").agg(F.min("label").alias("label"))
+    sets = left.select("terms").distinct().join(labels, "terms", "left")
+    equal = sets.where(F.col("label").isNotNull()).withColumn("jaccard", F.lit(1.0))
+    seeking = sets.where(F.col("label").isNull()).select(F.col("terms").alias("doc"), "terms")
+    known = labels.select(F.struct("terms", "label").alias("doc"), "terms")
+    near = (_bands(seeking, bands, rows).withColumnRenamed("doc", "terms")
+            .join(_bands(known, bands, rows).withColumnRenamed("doc", "known"), ["band", "bucket"]))
+    sizes = F.size("terms"), F.size("known.terms")
+    near = (near.where(F.least(*sizes) >= threshold * F.greatest(*sizes))
+            .select("terms", "known.label", jaccard(F.col("terms"), F.col("known.terms")).alias("jaccard"))
+            .where(F.col("jaccard") >= threshold)
+            .groupBy("terms").agg(F.min(F.struct((-F.col("jaccard")).alias("distance"), "label")).alias("best"))
+            .select("terms", "best.label", (-F.col("best.distance")).alias("jaccard")))
+    return equal.unionByName(near)
+
+
 def similar_across(left: DataFrame, right: DataFrame, threshold: float = 0.5,
                    bands: int = 25, rows: int = 3) -> DataFrame:
     """Pairs ``(left_doc, right_doc, jaccard)`` across two collections with
