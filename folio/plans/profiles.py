@@ -16,11 +16,14 @@ from folio.functions.dates import partial_date
 from folio.functions.text import fold_name, squeeze_lower, terms, upper_code
 from folio.operators.ranking import sample_per_group
 from folio.plans.feeds import latest_cards, latest_sets
+from folio.sources.tables import read_table
 
 FORMATS = ["standard", "pioneer", "modern", "legacy", "vintage", "commander", "pauper"]
 COLOURS = ["W", "U", "B", "R", "G"]  # colour letters in the customary WUBRG order
 CARD_IMAGE_KINDS = ["small", "normal", "large", "png", "art_crop", "border_crop"]
 FACE_IMAGE_KINDS = ["small", "large"]
+#: Cards whose image files are counted in one task.
+CARDS_A_PART = 20_000
 
 
 def printings_per_oracle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,8 +115,11 @@ def image_download_list(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("card_faces"), F.array().cast(cards.schema["card_faces"].dataType)),
         lambda f: F.array(*[F.struct(f.getField("image_uris").getField(k).alias("uri"),
                                      F.lit(k).alias("kind")) for k in FACE_IMAGE_KINDS])))
-    refs = cards.select("id", F.inline(F.concat(own, faces))).where(F.col("uri").isNotNull())
-    return refs.groupBy("uri", "kind").agg(F.countDistinct("id").alias("n_cards"))
+    # A card is one row here, so its distinct references are simply counted.
+    refs = cards.select(F.inline(F.array_distinct(F.concat(own, faces)))).where(F.col("uri").isNotNull())
+    # Nearly every file has one card: the counts take memory for each of them, so parts grow in number, not in size.
+    parts = 1 + read_table(spark, tables_dir, "feed_cards", ["id"]).count() // CARDS_A_PART
+    return refs.repartition(parts, "uri", "kind").groupBy("uri", "kind").agg(F.count(F.lit(1)).alias("n_cards"))
 
 
 def language_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

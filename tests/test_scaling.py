@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from folio.operators.similarity import best_matches, char_ngrams
+from folio.plans import profiles
 
 
 def grams(text):
@@ -32,3 +33,19 @@ def test_best_matches_against_brute_force(spark):
         if -score >= 0.6:
             expected[own] = (label, -score)
     assert got == expected and len(got) == 4
+
+
+def test_image_files_are_counted_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    kinds = profiles.CARD_IMAGE_KINDS
+    uris = "struct<" + ",".join(f"{k}:string" for k in kinds) + ">"
+    schema = (f"id string, fetched_at timestamp_ntz, image_uris {uris}, "
+              "card_faces array<struct<image_uris:struct<small:string,large:string>>>")
+    rows = spark.createDataFrame(
+        [("a", None, ("s", None, None, None, None, None), [(("s", "l"),), (("s", None),)]),
+         ("b", None, ("s", None, None, None, None, None), None),
+         ("c", None, None, None)], schema).withColumn("fetched_at", F.timestamp_seconds(F.lit(0)))
+    rows.write.parquet(f"{tmp_path}/feed_cards.parquet")
+    monkeypatch.setattr(profiles, "CARDS_A_PART", 1)
+    files = profiles.image_download_list(spark, str(tmp_path))
+    assert sorted(map(tuple, files.collect())) == [("l", "large", 1), ("s", "small", 2)]
+    assert files.rdd.getNumPartitions() == 4
