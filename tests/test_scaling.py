@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from folio.operators.similarity import best_matches, char_ngrams
 from folio.plans import profiles
+from folio.sinks.documents import write_documents
+from folio.sources.snapshots import read_document_files, read_named_documents
 
 
 def grams(text):
@@ -49,3 +51,11 @@ def test_image_files_are_counted_in_parts_of_bounded_size(spark, tmp_path, monke
     files = profiles.image_download_list(spark, str(tmp_path))
     assert sorted(map(tuple, files.collect())) == [("l", "large", 1), ("s", "small", 2)]
     assert files.rdd.getNumPartitions() == 4
+
+
+def test_documents_are_read_by_name(spark, tmp_path):
+    rows = [("cards/A/0001★_x+y%20z.json", "{\n}"), ("cards/B/é.json", "\"ü\"\n")]
+    docs = spark.createDataFrame(rows, "path string, body string")
+    write_documents(docs, f"{tmp_path}/out")
+    named = sorted(map(tuple, read_named_documents(docs, f"{tmp_path}/out").collect()))
+    assert named == sorted(rows) == sorted(map(tuple, read_document_files(spark, f"{tmp_path}/out").collect()))
