@@ -1,12 +1,14 @@
 """Jobs whose memory and storage stay small however large their input is."""
 
 import random
+import tracemalloc
 
 from pyspark.sql import functions as F
 
 from folio.operators.similarity import best_matches, char_ngrams
 from folio.plans import profiles
 from folio.sinks.documents import write_documents
+from folio.sources.pages import page_links
 from folio.sources.snapshots import read_document_files, read_named_documents
 
 
@@ -53,6 +55,17 @@ def test_image_files_are_counted_in_parts_of_bounded_size(spark, tmp_path, monke
     assert files.rdd.getNumPartitions() == 4
 
 
+def test_links_of_a_long_page_take_little_memory():
+    # A made-up index page.
+    html = "<table>" + "<tr><td><b>Set</b><td><i>x</i><a href='/a.html#top'>A</a>" * 20_000
+    tracemalloc.start()
+    links = page_links(html, "https://ledger.example/rarities")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == ["https://ledger.example/a.html"] * 20_000
+    assert peak < 6 * len(html)
+
+
 def test_documents_are_read_by_name(spark, tmp_path):
     rows = [("cards/A/0001★_x+y%20z.json", "{\n}"), ("cards/B/é.json", "\"ü\"\n")]
     docs = spark.createDataFrame(rows, "path string, body string")
