@@ -132,6 +132,25 @@ def test_repeats_are_found_whatever_lines_they_are_in(spark):
     assert left[3].startswith(before) and left[3].endswith(after) and len(left[3].split()) <= 310
 
 
+def test_runs_share_a_key_exactly_if_few_of_their_shingles_differ():
+    pick = random.Random(5)
+    run = [f"w{pick.randrange(1000)}" for _ in range(40)]
+    changes = [{at} for at in range(40)] + [{at, at + 1} for at in range(39)] + [
+        {2, 3, 4}, {35, 36, 37}, {2, 4}, {2, 37}, {2, 3, 4, 5}, {10, 30}]
+    texts = [" ".join(run)] + [" ".join("new" if k in at else w for k, w in enumerate(run)) for at in changes]
+    batch = pa.RecordBatch.from_pylist(
+        [{"text": text, "wanted": [{"start_word": 0, "class": number}]} for number, text in enumerate(texts)])
+    for gaps, exact in ((repeated_passages.GAPS, True), (repeated_passages.QUARTERS, False)):
+        keys = {}
+        for part in repeated_passages._gap_keys(gaps)([batch]):
+            for row in part.to_pylist():
+                keys.setdefault(row["class"], set()).add(row["key"])
+        for number, at in enumerate(changes, 1):
+            differ = sum(bool(at & set(range(k, k + 5))) for k in range(36))
+            linked = not at & {0, 1, 38, 39} and 100 * (36 - differ) >= 75 * (36 + differ)
+            assert bool(keys[0] & keys[number]) == linked if exact else keys[0] & keys[number] or not linked, at
+
+
 def test_byte_pairs_equal_repeated_merging_and_decode_back():
     known = byte_pairs._codec(byte_pairs.read_ranks())
     pick = random.Random(3)
