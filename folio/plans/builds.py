@@ -44,7 +44,8 @@ def build_dataset(spark: SparkSession, tables_dir: str, root: str, previous: str
     nested = refresh(spark, tables_dir, run, previous or promoted_folder(spark, root))["snapshot"]
     sets, cards = write_staged(spark, tables_dir, run)
     write_version(schema_table(spark, {"staged_sets": sets.schema, "staged_cards": cards.schema}), f"{run}/schemas")
-    flat = set_documents(sets, with_source_id=True).unionByName(card_documents(cards))
+    flat = write_version(set_documents(sets, with_source_id=True).unionByName(card_documents(cards)),
+                         f"{run}/rendered")  # paths and bodies are read three times
     if not path_exists(spark, f"{run}/json_split/{SUCCESS}"):
         write_documents(flat, f"{run}/json_split")
     write_marker(spark, f"{root}/{CURRENT}", nested)

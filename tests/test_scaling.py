@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from folio.operators.similarity import best_matches, char_ngrams
 from folio.plans import profiles
+from folio.sinks import documents
 from folio.sinks.documents import write_documents
 from folio.sources.pages import page_links
 from folio.sources.snapshots import read_document_files, read_named_documents
@@ -72,3 +73,35 @@ def test_documents_are_read_by_name(spark, tmp_path):
     write_documents(docs, f"{tmp_path}/out")
     named = sorted(map(tuple, read_named_documents(docs, f"{tmp_path}/out").collect()))
     assert named == sorted(rows) == sorted(map(tuple, read_document_files(spark, f"{tmp_path}/out").collect()))
+
+
+def test_small_documents_are_written_by_many_tasks_in_their_own_folders(spark, tmp_path, monkeypatch):
+    """Tasks that write many files don't meet in one folder, and few input tasks don't limit them."""
+    tasks = []
+    write = documents._write
+
+    def seen(rows, out_dir, *more):
+        tasks.append(rows.rdd.getNumPartitions())
+        return write(rows, out_dir, *more)
+
+    monkeypatch.setattr(documents, "_write", seen)
+    docs = spark.range(0, 500, 1, 1).selectExpr("concat(id % 7, '/', id, '.json') AS path", "string(id) AS body")
+    assert documents.write_documents(docs, f"{tmp_path}/out") == 500
+    assert tasks[0] > spark.sparkContext.defaultParallelism
+    files = documents._Files(f"file://{tmp_path}/aside", "")
+    files.write("a/b.json", documents.OPENING, "x")
+    assert [p.parent for p in (tmp_path / "aside").rglob("*") if p.is_file()] == [tmp_path / "aside/documents/a"]
+    files.close()
+    assert (tmp_path / "aside/documents/a/b.json").read_text() == "x"
+
+
+def test_document_files_are_read_without_a_scan_of_each(spark, tmp_path):
+    """Names are listed once; hidden files and folders are left out, and broken characters don't stop the read."""
+    for name, body in (("a.json", b"{}"), ("b c%20+.json", b"\xc3"), ("d/e.json", b""), (".f.json", b"1"),
+                       ("_g/h.json", b"2"), ("i.txt", b"3")):  # made-up files, one cut within a character
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(body)
+    files = read_document_files(spark, str(tmp_path))
+    assert "FileScan" not in files._jdf.queryExecution().executedPlan().toString()
+    assert {(r.path, r.size) for r in files.selectExpr("path", "octet_length(body) AS size").collect()} == {
+        ("a.json", 2), ("b c%20+.json", 1), ("d/e.json", 0)}
