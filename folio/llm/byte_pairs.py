@@ -16,7 +16,6 @@ import base64
 import codecs
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.batches import array_pieces
+from folio.llm.batches import array_pieces, held
 from folio.session import ship_package
 
 #: How a text is cut before merging: English contractions, words, numbers, other signs, white space.
@@ -147,7 +146,6 @@ class Pieces(dict):
         return out
 
 
-@lru_cache(maxsize=2)
 def _codec(lines: bytes) -> Pieces:
     pairs = (line.split() for line in lines.splitlines() if line.strip())
     return Pieces(Transducer({base64.b64decode(token): int(rank) for token, rank in pairs}))
@@ -183,7 +181,7 @@ def _column_step(spark: SparkSession, ranks_path: str | None, kind: str,
 
     @F.arrow_udf(kind)
     def run(values: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _codec(ranks.value)
+        known = held(_codec, ranks.value)
         for some in array_pieces(values, STEP_BYTES):
             yield step(some, known)
 

@@ -12,14 +12,13 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.batches import pieces
+from folio.llm.batches import held, pieces
 from folio.session import new_run_dir, ship_package
 from folio.sinks.storage import arrow_filesystem, full_uri
 
@@ -66,12 +65,6 @@ class WordIds(dict):
         return [b"".join(map(self.__getitem__, words)) + end for words in cut]
 
 
-@lru_cache(maxsize=2)
-def _word_ids(tokenizer_json: str, kind: str) -> WordIds:
-    """One for each worker process, so that its later tasks know the words of earlier ones."""
-    return WordIds(tokenizer_json, kind)
-
-
 def _schema(kind: str, length: int) -> pa.Schema:
     starts = pa.list_(pa.struct([("doc_id", pa.int64()), ("at", pa.int32())]))
     return pa.schema([("tokens", pa.list_(pa.from_numpy_dtype(np.dtype(kind)), length)),
@@ -158,7 +151,7 @@ def _file_writer(folder: str, tokenizer, kind: str, end_id: int, length: int):
         store, base = arrow_filesystem(folder)
         store.create_dir(base, recursive=True)
         part, name = context.partitionId(), f"part-{context.partitionId():05d}-{uuid.uuid4().hex}.arrow"
-        known, end = _word_ids(tokenizer.value, kind), np.array([end_id], dtype=kind).tobytes()
+        known, end = held(WordIds, tokenizer.value, kind), np.array([end_id], dtype=kind).tobytes()
         writer = None
         for batch in pieces(batches, "text", 2 << 20):
             if writer is None:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.batches import array_pieces, pieces
+from folio.llm.batches import array_pieces, let_go, pieces
 from folio.llm.near_duplicates import signature
 from folio.llm.words import (SIGNS, hash_spans, positions, shingle_hashes, text_bytes, word_hashes,
                              word_spans)
@@ -279,6 +279,7 @@ def toxicity_of(text: Column, model: ToxicModel) -> Column:
     """
     @F.arrow_udf("double")
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        let_go()
         for some in array_pieces(texts, 1 << 20):
             yield pa.array(_document_score(evidence(token_features(some), model)[0], model))
 
