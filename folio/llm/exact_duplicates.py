@@ -107,6 +107,12 @@ def _digests(batches):
                                          names=[*batch.schema.names, "sha256"])
 
 
+def _grouped(limit: int):
+    """Tables and their digests in one step: every further step of a task takes a Python worker of its own."""
+    table = _tabled(limit)
+    return lambda batches: _digests(table(batches))
+
+
 def duplicate_texts(texts: DataFrame, table_bytes: int = TABLE_BYTES, max_levels: int = 32) -> DataFrame:
     """Groups of equal texts among ``texts(id, text)``: ``(sha256, keep, copies, ties)``.
 
@@ -122,8 +128,7 @@ def duplicate_texts(texts: DataFrame, table_bytes: int = TABLE_BYTES, max_levels
     found = None
     for level in range(max_levels):
         dealt = records.repartition(F.xxhash64("hash", F.lit(level)))
-        tabled = settle(dealt.mapInArrow(_tabled(table_bytes), RECORD)
-                        .mapInArrow(_digests, RECORD + ", sha256 string"), "equal_texts")
+        tabled = settle(dealt.mapInArrow(_grouped(table_bytes), RECORD + ", sha256 string"), "equal_texts")
         groups = tabled.where("NOT overflow").select(
             "sha256", F.when(F.col("keep") != LOWEST, F.col("keep")).alias("keep"), "copies", "ties")
         found = groups if found is None else found.unionByName(groups)
