@@ -9,9 +9,12 @@ Only a file's last sequence is padded, with its mask off.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +33,23 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: frequent ones.
 KEEP, LONGEST = 400_000, 64
 FILE_FIELDS = "path string, part int, tokens long"
+#: A tokenizer that cuts with this pattern never looks from letters to the signs behind them.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Letters and ASCII signs that no normalisation joins with one another; an apostrophe may join words.
+LETTERS, SIGNS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]*"), r"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~"""
+#: Units that are encoded as one text.
+TOGETHER = 200
 
 
 class WordIds(dict):
     """Ids of stretches of text without blanks or line ends, as the tokenizer gives them.
 
     The tokenizer drops white space and never looks across it, so a text's
-    ids are those of its stretches one after the other.
+    ids are those of its stretches one after the other.  New stretches keep
+    coming, mostly known words with other signs, so they are put together
+    from units where the tokenizer cuts there too.  Each unit then ends in
+    the one token that closes a word, by which many encoded at once are told
+    apart.
     """
 
     def __init__(self, tokenizer_json: str, kind: str):
@@ -44,20 +57,60 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.kind, self.others = kind, {}
+        self.kind, self.others = np.dtype(kind), {}
+        rules = json.loads(tokenizer_json)
+        added = [token["content"] for token in rules.get("added_tokens") or []]
+        suffix = rules["model"].get("end_of_word_suffix")
+        cuts = (rules.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+        self.closes = None
+        if (suffix and cuts[0].get("pattern") == {"Regex": WORD_PATTERN}
+                and not any(LETTERS.fullmatch(token.rstrip(SIGNS)) for token in added)):
+            self.closes = np.zeros(self.tokenizer.get_vocab_size() + 1, dtype=bool)
+            self.closes[[i for token, i in rules["model"]["vocab"].items() if token.endswith(suffix)]] = True
 
     def __missing__(self, word: str) -> bytes:
         return self.others[word]
 
+    def _keep(self, words: Iterable[str], ids: Iterable[bytes]) -> None:
+        for word, own in zip(words, ids):
+            target = self if len(self) < KEEP and len(word) <= LONGEST else self.others
+            target[word] = own
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(encoding.ids, dtype=self.kind)
+                for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn_whole(self, words: list[str]) -> None:
+        for at in range(0, len(words), 5000):
+            some = words[at:at + 5000]
+            self._keep(some, [ids.tobytes() for ids in self._encode(some)])
+
+    def _learn_units(self, units: list[str]) -> None:
+        groups = [units[at:at + TOGETHER] for at in range(0, len(units), TOGETHER)]
+        for low in range(0, len(groups), 25):
+            some = groups[low:low + 25]
+            for group, ids in zip(some, self._encode([" ".join(group) for group in some])):
+                ends = np.flatnonzero(self.closes[ids]) + 1
+                if len(ends) != len(group):
+                    self._learn_whole(group)
+                    continue
+                raw, size = ids.tobytes(), self.kind.itemsize
+                cuts = [0, *(ends * size).tolist()]
+                self._keep(group, [raw[start:end] for start, end in zip(cuts, cuts[1:])])
+
     def learn(self, words: set[str]) -> None:
         """Work out new words; long ones, and all once ``KEEP`` are known, last for one call only."""
         new, self.others = [w for w in words if w not in self], {}
-        for at in range(0, len(new), 5000):
-            some = new[at:at + 5000]
-            room = len(self) < KEEP
-            for encoding, word in zip(self.tokenizer.encode_batch_fast(some, add_special_tokens=False), some):
-                target = self if room and len(word) <= LONGEST else self.others
-                target[word] = np.array(encoding.ids, dtype=self.kind).tobytes()
+        if self.closes is None:
+            return self._learn_whole(new)
+        heads = {word: word.rstrip(SIGNS) for word in new}
+        self._learn_whole([word for word, head in heads.items() if not LETTERS.fullmatch(head)])
+        cut = [word for word, head in heads.items() if LETTERS.fullmatch(head)]
+        units = {heads[word] for word in cut} | {word[len(heads[word]):] for word in cut}
+        self._learn_units([unit for unit in units if unit and unit not in self])
+        self[""] = b""
+        made = [word for word in cut if word != heads[word]]
+        self._keep(made, [self[heads[word]] + self[word[len(heads[word]):]] for word in made])
 
     def of(self, texts: list[str | None], end: bytes) -> list[bytes]:
         cut = [(text or "").replace("\n", " ").split(" ") for text in texts]
@@ -178,8 +231,6 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_path: str | None = N
     NULL or empty text has that one token.  NULL ids come first; rows that
     share an id follow each other in the order of their texts.
     """
-    import json
-
     spark = docs.sparkSession
     ship_package(spark)
     folder = full_uri(spark, folder)
